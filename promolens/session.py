@@ -1,0 +1,70 @@
+"""Session settings and the shared scratch folder.
+
+The library never decides where a cluster keeps intermediate data: scratch
+tables go under ``spark.checkpoint.dir``, which the cluster names. Only when that
+setting is absent (a local run, such as a test) does ``shared_scratch`` create a
+folder of its own.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, app: str = "promolens", conf: dict | None = None) -> SparkSession:
+    """A session with adaptive execution, skew handling and UTC time."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder; a private one only for local runs."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else None
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="promolens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def shared_scratch(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared checkpoint folder for this run."""
+    root = checkpoint_root(spark)
+    path = os.path.join(root, "promolens", f"{name}-{uuid.uuid4().hex[:12]}")
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+    return path
+
+
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` to a table in the shared scratch folder and read it back.
+
+    Cuts the lineage of a subplan that several outputs reuse, so a lost executor
+    re-reads the table instead of recomputing the whole plan.
+    """
+    path = shared_scratch(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
