@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.dates import add_months, shift_days
-from promolens.operators import core, daily
+from promolens.operators import core, daily, kpis
 from promolens.params import STANDARD
 from promolens.sources.tables import Tables
 
@@ -84,3 +84,70 @@ def prior_offer_prices(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_offer_price(spark: SparkSession, path: str) -> DataFrame:
     return daily.latest_offer_price(daily.prior_offer_prices(_t(spark, path), P.as_of), "first")
+
+
+# Monthly promotion KPIs
+
+
+def promos_in_month(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promos_in_month(_t(spark, path), P.kpi_month, P.offer_types)
+
+
+def promo_sales(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_sales(_t(spark, path), P.kpi_month, "article", "per_promo", P.offer_types)
+
+
+def published_articles(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.published_articles(_t(spark, path), P.kpi_month, P.offer_types)
+
+
+def promo_margin(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_margin(_t(spark, path), P.kpi_month)
+
+
+def subclass_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.subclass_coverage(_t(spark, path), P.kpi_month)
+
+
+def promo_sales_share(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_sales_share(_t(spark, path), P.kpi_month)
+
+
+def promo_sales_totals(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_sales_totals(_t(spark, path), P.kpi_month)
+
+
+def promo_unit_share(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_unit_share(_t(spark, path), P.kpi_month)
+
+
+def promo_uplift(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_uplift(_t(spark, path), P.kpi_month, P.as_of)
+
+
+def uplift_summary(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.uplift_summary(_t(spark, path), P.kpi_month, P.as_of)
+
+
+def baseline_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.baseline_coverage(_t(spark, path), P.kpi_month, P.as_of)
+
+
+def ticket_share(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.ticket_share(_t(spark, path), P.kpi_month)
+
+
+def event_count(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.event_count(_t(spark, path), P.kpi_month, P.offer_types)
+
+
+def promo_store_lists(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_store_lists(_t(spark, path), P.kpi_month)
+
+
+def monthly_promo_margin(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.monthly_promo_margin(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
+
+
+def monthly_class_units(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.monthly_class_units(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
