@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.dates import add_months, shift_days
-from promolens.operators import core, daily, kpis
+from promolens.functions.dates import add_months, month_bounds, shift_days
+from promolens.operators import audiences, core, daily, kpis
 from promolens.params import STANDARD
 from promolens.sources.tables import Tables
 
@@ -151,3 +151,81 @@ def monthly_promo_margin(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_class_units(spark: SparkSession, path: str) -> DataFrame:
     return kpis.monthly_class_units(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
+
+
+# Audiences
+
+
+def _featured(t: Tables) -> DataFrame:
+    return core.featured_subclasses(t, P.featured_articles)
+
+
+def _weekly_audiences(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    subs = _featured(t)
+    lapsed = audiences.lapsed_audience(t, subs, P.as_of)
+    active = audiences.active_audience(t, subs, P.as_of)
+    winback = audiences.regional_winback(
+        t, subs, audiences.region_stores(t, P.region_id), P.as_of, exclude=(lapsed, active)
+    )
+    return lapsed, active, winback
+
+
+def article_buyers(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.article_buyers(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def subclass_not_article(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.subclass_not_article(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def featured_cross_sell(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.featured_cross_sell(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def subclass_not_brand(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.subclass_not_brand(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def featured_lapsed(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.featured_lapsed(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def audience_sizes(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.audience_sizes(_t(spark, path), P.featured_articles, P.as_of)
+
+
+def lapsed_audience(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audiences.lapsed_audience(t, _featured(t), P.as_of)
+
+
+def active_audience(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audiences.active_audience(t, _featured(t), P.as_of)
+
+
+def dominant_store(spark: SparkSession, path: str) -> DataFrame:
+    return audiences.dominant_store(_t(spark, path), P.as_of)
+
+
+def regional_winback(spark: SparkSession, path: str) -> DataFrame:
+    return _weekly_audiences(_t(spark, path))[2]
+
+
+def winback_tiers(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audiences.winback_tiers(t, _weekly_audiences(t)[2], P.as_of)
+
+
+def campaign_rows(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    lapsed, active, winback = _weekly_audiences(t)
+    return audiences.campaign_rows(
+        t, [("lapsed", lapsed), ("active", active), ("lapsed", winback)], P.campaign, shift_days(P.as_of, 1)
+    )
+
+
+def retrospective_audience(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    first, last = month_bounds(P.retrospective_month)
+    return audiences.retrospective_audience(t, audiences.promoted_skus(t, first, last), first, last, first)
