@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.dates import add_months, month_bounds, shift_days
-from promolens.operators import audiences, core, daily, kpis
+from promolens.operators import audiences, core, daily, kpis, measurement
 from promolens.params import STANDARD
 from promolens.sources.tables import Tables
 
@@ -229,3 +229,75 @@ def retrospective_audience(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     first, last = month_bounds(P.retrospective_month)
     return audiences.retrospective_audience(t, audiences.promoted_skus(t, first, last), first, last, first)
+
+
+# Campaign measurement
+
+
+def _audience(t: Tables) -> DataFrame:
+    return measurement.campaign_audience(t)
+
+
+def _sku_campaigns(t: Tables) -> tuple[DataFrame, DataFrame]:
+    return measurement.sku_campaigns(t, P.campaign_events_from, P.campaign_events_to)
+
+
+def _cohort(t: Tables) -> DataFrame:
+    return measurement.regional_cohort(t, audiences.region_stores(t, P.region_id), P.as_of, 6, P.business_unit)
+
+
+def campaign_audience(spark: SparkSession, path: str) -> DataFrame:
+    return _audience(_t(spark, path))
+
+
+def campaign_reach(spark: SparkSession, path: str) -> DataFrame:
+    return measurement.campaign_reach(_audience(_t(spark, path)))
+
+
+def return_rate(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.return_rate(t, _audience(t))
+
+
+def conversion_rate(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.conversion_rate(t, _audience(t), match="any")
+
+
+def conversion_by_subclass(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.conversion_by_subclass(t, _audience(t), match="any")
+
+
+def attributed_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.attributed_sales(t, _audience(t), match="pair")
+
+
+def campaign_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.campaign_scorecard(t, _audience(t))
+
+
+def median_basket(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.median_basket(t, *_sku_campaigns(t))
+
+
+def compare_campaigns(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.compare_campaigns(t, *_sku_campaigns(t))
+
+
+def regional_cohort(spark: SparkSession, path: str) -> DataFrame:
+    return _cohort(_t(spark, path))
+
+
+def cohort_behaviour(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.cohort_behaviour(t, _cohort(t), P.cohort_year)
+
+
+def post_contact_response(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.post_contact_response(t, _cohort(t), P.response_since)
