@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.functions.dates import add_months, month_bounds, shift_days
-from promolens.operators import audiences, core, daily, kpis, measurement
+from promolens.functions.dates import add_months, month_bounds, month_text, shift_days
+from promolens.operators import approx, audiences, checks, core, daily, kpis, measurement, products
 from promolens.params import STANDARD
 from promolens.sources.tables import Tables
 
@@ -301,3 +301,69 @@ def cohort_behaviour(spark: SparkSession, path: str) -> DataFrame:
 def post_contact_response(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return measurement.post_contact_response(t, _cohort(t), P.response_since)
+
+
+# Product profiling
+
+
+def promo_outlook(spark: SparkSession, path: str) -> DataFrame:
+    return products.promo_outlook(_t(spark, path), P.featured_articles, P.as_of, P.as_of.year)
+
+
+def sales_ranks(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return products.sales_ranks(t, products.listed_skus(t, P.featured_articles), P.as_of)
+
+
+def latest_basket_class(spark: SparkSession, path: str) -> DataFrame:
+    return products.latest_basket_class(_t(spark, path))
+
+
+def product_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_metrics(_t(spark, path), month_text(add_months(P.as_of, -1)))
+
+
+def promo_frequency(spark: SparkSession, path: str) -> DataFrame:
+    return products.promo_frequency(
+        _t(spark, path), month_text(add_months(P.as_of, -6)), month_text(add_months(P.as_of, -1)), P.offer_types
+    )
+
+
+def product_profile(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_profile(_t(spark, path), P.featured_articles, P.as_of, P.offer_types)
+
+
+# Data checks
+
+
+def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
+    return checks.duplicate_rows(_t(spark, path).campaign_ledger, ["campaign", "send_date", "customer_id", "subclass_id"])
+
+
+def conflicting_values(spark: SparkSession, path: str) -> DataFrame:
+    return checks.conflicting_values(products.latest_basket_class(_t(spark, path)), "sku", "basket")
+
+
+def reconcile_counts(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    winback = _weekly_audiences(t)[2]
+    return checks.reconcile_counts(winback, winback, "customer_id", _featured(t))
+
+
+def value_counts(spark: SparkSession, path: str) -> DataFrame:
+    return checks.value_counts(_t(spark, path).campaign_ledger, "campaign", "customer_id")
+
+
+def distinct_counts(spark: SparkSession, path: str) -> DataFrame:
+    return checks.distinct_counts(_t(spark, path).members)
+
+
+# Approximate aggregates
+
+
+def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_campaign_reach(_t(spark, path))
+
+
+def approx_median_shelf_price(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_median_shelf_price(_t(spark, path), P.as_of)
