@@ -121,8 +121,27 @@ def featured_lapsed(t: Tables, featured, as_of: DateLike, business_unit: int = 2
     return out.select("customer_id", "brand_name", "subclass_id").distinct()
 
 
-def audience_sizes(t: Tables, featured, as_of: DateLike) -> DataFrame:
-    """Distinct customers per featured segment, beside the article or subclass it targets."""
+# How each featured segment is split: by the featured article or by its subclass.
+SEGMENT_SPLIT = {"1": "article_id", "2.1": "article_id", "3.1": "subclass_id", "4": "subclass_id", "5": "subclass_id"}
+
+
+def featured_segments(t: Tables, featured, as_of: DateLike) -> dict[str, DataFrame]:
+    """The five featured segments by name, in the order of ``SEGMENT_SPLIT``."""
+    return {
+        "1": article_buyers(t, featured, as_of),
+        "2.1": subclass_not_article(t, featured, as_of),
+        "3.1": featured_cross_sell(t, featured, as_of),
+        "4": subclass_not_brand(t, featured, as_of),
+        "5": featured_lapsed(t, featured, as_of),
+    }
+
+
+def audience_sizes(t: Tables, featured, as_of: DateLike, segments: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct customers per featured segment, beside the article or subclass it targets.
+
+    ``segments`` may pass already built (for example checkpointed) segments.
+    """
+    segments = segments or featured_segments(t, featured, as_of)
     subs = articles_in(t, featured).select("article_id", "subclass_id")
 
     def by_article(df: DataFrame, segment: str) -> DataFrame:
@@ -136,11 +155,8 @@ def audience_sizes(t: Tables, featured, as_of: DateLike) -> DataFrame:
         return g.select(F.lit(segment).alias("segment"), F.lit(None).cast("long").alias("article_id"), "subclass_id", "customers")
 
     parts = [
-        by_article(article_buyers(t, featured, as_of), "1"),
-        by_article(subclass_not_article(t, featured, as_of), "2.1"),
-        by_subclass(featured_cross_sell(t, featured, as_of), "3.1"),
-        by_subclass(subclass_not_brand(t, featured, as_of), "4"),
-        by_subclass(featured_lapsed(t, featured, as_of), "5"),
+        (by_article if SEGMENT_SPLIT[name] == "article_id" else by_subclass)(df, name)
+        for name, df in segments.items()
     ]
     out = parts[0]
     for p in parts[1:]:

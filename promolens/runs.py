@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.functions.dates import add_months, month_bounds, month_text, shift_days
 from promolens.operators import approx, audiences, checks, core, daily, kpis, measurement, products
+from promolens.plans import jobs, ledger
 from promolens.params import STANDARD
+from promolens.sources.files import run_folder
 from promolens.sources.tables import Tables
 
 P = STANDARD
@@ -367,3 +369,92 @@ def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_median_shelf_price(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_median_shelf_price(_t(spark, path), P.as_of)
+
+
+# Scheduled jobs that publish. Each run writes into a fresh folder of its own under
+# the shared folder named by spark.checkpoint.dir.
+
+
+def daily_report_publish(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.daily_report_publish(_t(spark, path), P.as_of, run_folder(spark, "daily_reports"), P.business_unit)
+
+
+def monthly_kpi_publish(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.monthly_kpi_publish(
+        _t(spark, path), P.kpi_month, P.as_of, run_folder(spark, "monthly_kpis"), P.offer_types
+    )
+
+
+def margin_history_publish(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.margin_history_publish(
+        _t(spark, path),
+        P.history_first_month,
+        P.history_last_month,
+        run_folder(spark, "margin_history"),
+        P.offer_types,
+    )
+
+
+def product_profile_publish(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.product_profile_publish(
+        _t(spark, path), P.featured_articles, P.as_of, run_folder(spark, "product_profile"), P.offer_types
+    )
+
+
+def _ledger_copy(spark: SparkSession, t: Tables, folder: str) -> str:
+    """The given ledger stored partitioned by campaign under ``folder``."""
+    ledger.store_ledger(t.campaign_ledger, f"{folder}/ledger")
+    return f"{folder}/ledger"
+
+
+def weekly_audience_build(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    folder = run_folder(spark, "weekly_audience")
+    return jobs.weekly_audience_build(
+        t,
+        P.featured_articles,
+        P.campaign,
+        P.as_of,
+        P.region_id,
+        _ledger_copy(spark, t, folder),
+        f"{folder}/export",
+    )
+
+
+def audience_export(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    rows = campaign_rows(spark, path)
+    return jobs.audience_export(rows, _featured(t), f"{run_folder(spark, 'audience_export')}/export")
+
+
+def featured_segments_build(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.featured_segments_build(
+        _t(spark, path), P.featured_articles, P.as_of, run_folder(spark, "featured_segments")
+    )
+
+
+def campaign_results(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.campaign_results_publish(_t(spark, path), run_folder(spark, "campaign_results"))
+
+
+def campaign_comparison(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.campaign_comparison(
+        _t(spark, path),
+        P.campaign_events_from,
+        P.campaign_events_to,
+        P.retrospective_month,
+        run_folder(spark, "campaign_comparison"),
+    )
+
+
+def regional_cohort_study(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.regional_cohort_study(
+        _t(spark, path),
+        P.region_id,
+        P.as_of,
+        6,
+        P.cohort_year,
+        P.response_since,
+        run_folder(spark, "regional_cohort_study"),
+        P.business_unit,
+    )

@@ -12,8 +12,9 @@ import pytest
 import oracle
 from promolens import runs
 from promolens.operators import audiences, checks, core, daily, kpis, measurement, products
+from promolens.plans import jobs
 
-MODULES = (audiences, checks, core, daily, kpis, measurement, products)
+MODULES = (audiences, checks, core, daily, kpis, measurement, products, jobs)
 
 CASES = sorted(
     (k[: -len("_SQL")].lower(), getattr(m, k))
