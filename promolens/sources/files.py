@@ -117,6 +117,12 @@ def sheet_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A header CSV (a promotion calendar, a featured-article list) read with a
+    declared schema, so identifiers declared as text keep their leading zeros."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+
+
 def audience_file_label(pattern: str = r"^(.*) - ([^.]+)\.[^.]+$") -> tuple[F.Column, F.Column]:
     """Campaign and label taken from an audience file name ``<campaign> - <LABEL>.<ext>``.
 
