@@ -10,6 +10,8 @@ cuts their lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,17 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[s
     return int(obs.get["rows"])
 
 
+def publish_all(outputs: dict[str, tuple[DataFrame, str]], fmt: str = "parquet", parallel: int = 4) -> dict[str, int]:
+    """Publish several independent tables at once; return the rows written per name.
+
+    Each table is its own Spark job; submitting a few from separate threads lets
+    the scheduler fill executors that one small job would leave idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(publish, df, path, fmt) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _summary(spark: SparkSession, counts: dict[str, int], column: str, value, dtype: T.DataType) -> DataFrame:
     schema = T.StructType(
         [
@@ -65,10 +78,10 @@ def daily_report_publish(t: Tables, as_of: DateLike, out: str, business_unit: in
     with its row count and refresh day; a rerun for the same day publishes the
     same data.
     """
-    counts = {
-        name: publish(sheet_ready(df), f"{out}/{name}", fmt="csv")
-        for name, df in daily_reports(t, as_of, business_unit).items()
-    }
+    counts = publish_all(
+        {name: (sheet_ready(df), f"{out}/{name}") for name, df in daily_reports(t, as_of, business_unit).items()},
+        fmt="csv",
+    )
     return _summary(t.spark, counts, "refreshed_on", to_date(as_of), T.DateType())
 
 
@@ -103,10 +116,9 @@ def monthly_kpi_publish(t: Tables, month: str, as_of: DateLike, out: str, offer_
     A rerun of the same month replaces that month's tables; other months' folders
     are never touched. Returns one row per table with its row count.
     """
-    counts = {
-        name: publish(df, f"{out}/month={month}/{name}")
-        for name, df in monthly_kpis(t, month, as_of, offer_types).items()
-    }
+    counts = publish_all(
+        {name: (df, f"{out}/month={month}/{name}") for name, df in monthly_kpis(t, month, as_of, offer_types).items()}
+    )
     return _summary(t.spark, counts, "month", month, T.StringType())
 
 
