@@ -581,8 +581,12 @@ def monthly_class_units(
 def margin_history(t: Tables, first_month: str, last_month: str, offer_types=KPI_OFFER_TYPES) -> DataFrame:
     """Monthly promoted margin with the class unit share of the same key beside it."""
     m = monthly_promo_margin(t, first_month, last_month, offer_types)
-    u = monthly_class_units(t, first_month, last_month, offer_types)
-    return m.join(u, HISTORY_KEYS, "left").select(
+    u = monthly_class_units(t, first_month, last_month, offer_types).select(
+        *[F.col(k).alias(f"_u_{k}") for k in HISTORY_KEYS], "promo_units", "class_units", "unit_share_pct"
+    )
+    # Group, department or class may be null; a null key still matches its own row.
+    same_key = [m[k].eqNullSafe(u[f"_u_{k}"]) for k in HISTORY_KEYS]
+    return m.join(u, same_key, "left").select(
         *HISTORY_KEYS, "net_sales", "margin", "margin_pct", "promo_units", "class_units", "unit_share_pct"
     )
 
