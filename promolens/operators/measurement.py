@@ -640,3 +640,36 @@ SELECT *, CAST(round_even(purchase_days * 100.0 / contacts, 0) AS BIGINT) AS day
        CAST(round_even(since_buyers * 100.0 / customers, 0) AS BIGINT) AS since_pct
 FROM o
 """
+
+COMPARE_CAMPAIGNS_SQL = f"""
+WITH ca AS (
+  SELECT DISTINCT c.event_id, c.start_date, c.end_date, a2.article_id
+  FROM ({_CAMPAIGNS}) c
+  JOIN (SELECT DISTINCT p.event_id, a.sku FROM promotions p JOIN articles a USING (article_id) WHERE a.sku IS NOT NULL) s
+    ON s.event_id = c.event_id
+  JOIN articles a2 ON a2.sku = s.sku),
+lines AS (
+  SELECT ca.event_id, l.ticket_id, l.net_amount, l.net_amount - l.units * l.unit_cost AS margin
+  FROM ca JOIN ticket_lines l ON l.article_id = ca.article_id AND l.sale_date BETWEEN ca.start_date AND ca.end_date),
+loyal AS (SELECT ticket_id, customer_id FROM loyalty_moves WHERE customer_id IS NOT NULL),
+q AS (SELECT DISTINCT event_id, ticket_id FROM lines),
+tot AS (SELECT ticket_id, sum(net_amount) AS basket FROM ticket_lines
+        WHERE ticket_id IN (SELECT ticket_id FROM q) GROUP BY ticket_id),
+med AS (SELECT q.event_id, CAST(round_even(median(CAST(tot.basket AS DOUBLE)), 0) AS BIGINT) AS m
+        FROM q JOIN tot USING (ticket_id) GROUP BY q.event_id),
+lmed AS (SELECT q.event_id, CAST(round_even(median(CAST(tot.basket AS DOUBLE)), 0) AS BIGINT) AS m
+         FROM q JOIN tot USING (ticket_id) WHERE q.ticket_id IN (SELECT ticket_id FROM loyal) GROUP BY q.event_id),
+a AS (SELECT event_id, sum(net_amount) AS sales, sum(margin) AS margin, count(DISTINCT ticket_id) AS tickets
+      FROM lines GROUP BY event_id),
+lo AS (SELECT event_id, sum(net_amount) AS loyalty_sales, sum(margin) AS loyalty_margin,
+              count(DISTINCT ticket_id) AS loyalty_tickets
+       FROM lines WHERE ticket_id IN (SELECT ticket_id FROM loyal) GROUP BY event_id),
+mem AS (SELECT q.event_id, count(DISTINCT l.customer_id) AS members FROM q JOIN loyal l USING (ticket_id)
+        GROUP BY q.event_id)
+SELECT c.event_id, c.label, a.sales, a.margin, coalesce(a.tickets, 0) AS tickets,
+       lo.loyalty_sales, lo.loyalty_margin, coalesce(lo.loyalty_tickets, 0) AS loyalty_tickets,
+       coalesce(mem.members, 0) AS members, med.m AS median_basket, lmed.m AS loyalty_median_basket
+FROM ({_CAMPAIGNS}) c
+LEFT JOIN a USING (event_id) LEFT JOIN lo USING (event_id) LEFT JOIN mem USING (event_id)
+LEFT JOIN med USING (event_id) LEFT JOIN lmed USING (event_id)
+"""

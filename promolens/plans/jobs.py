@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from promolens.functions.dates import DateLike, lit_date, month_bounds, shift_days, to_date
 from promolens.operators import audiences, checks, core, daily, kpis, measurement, products
 from promolens.plans.ledger import upsert_campaign
-from promolens.sources.files import replace_table, sheet_ready
+from promolens.sources.files import replace_table, shared_folder, sheet_ready
 from promolens.sources.tables import Tables
 
 
@@ -146,10 +146,15 @@ def product_profile_publish(
     """Publish the profile of a requested SKU list beside its promotion outlook and
     the SKUs whose basket label conflicts; return the profile."""
     profile = products.product_profile(t, featured, as_of, offer_types)
-    publish(profile, f"{out}/product_profile")
-    publish(products.promo_outlook(t, featured, as_of, to_date(as_of).year), f"{out}/promo_outlook")
-    publish(
-        checks.conflicting_values(products.latest_basket_class(t), "sku", "basket"), f"{out}/conflicting_baskets"
+    publish_all(
+        {
+            "product_profile": (profile, f"{out}/product_profile"),
+            "promo_outlook": (products.promo_outlook(t, featured, as_of, to_date(as_of).year), f"{out}/promo_outlook"),
+            "conflicting_baskets": (
+                checks.conflicting_values(products.latest_basket_class(t), "sku", "basket"),
+                f"{out}/conflicting_baskets",
+            ),
+        }
     )
     return t.spark.read.schema(profile.schema).parquet(f"{out}/product_profile")
 
@@ -214,6 +219,7 @@ def weekly_audience_build(
     campaign's rows in the ledger and exports the audience per profile and
     subclass. Returns the campaign's ledger rows.
     """
+    shared_folder(t.spark)
     subs = core.featured_subclasses(t, featured)
     lapsed = audiences.lapsed_audience(t, subs, as_of)
     active = audiences.active_audience(t, subs, as_of)
@@ -255,6 +261,7 @@ def featured_segments_build(t: Tables, featured, as_of: DateLike, out: str) -> D
     Exports carry the masked document, never the full number, and a phone only
     for members with the messaging flag.
     """
+    shared_folder(t.spark)
     segments = {
         name: df.checkpoint() for name, df in audiences.featured_segments(t, featured, as_of).items()
     }
@@ -277,6 +284,7 @@ RESULT_KEYS = ["campaign", "send_date", "profile"]
 
 def campaign_results(t: Tables, window_days: int = 7, business_unit: int = 2) -> DataFrame:
     """Reach, return, conversion and attributed sales per campaign and profile."""
+    shared_folder(t.spark)
     audience = measurement.campaign_audience(t).checkpoint()
     keys = audience.select(RESULT_KEYS).distinct()
     ret = measurement.return_rate(t, audience, window_days, business_unit)
@@ -323,13 +331,18 @@ def campaign_comparison(
     retrospective audience and the audience campaigns' scorecard beside it."""
     campaigns, campaign_skus = measurement.sku_campaigns(t, first_start_from, first_start_to)
     comparison = measurement.compare_campaigns(t, campaigns, campaign_skus)
-    publish(comparison, f"{out}/compare_campaigns")
     first, last = month_bounds(retrospective_month)
-    publish(
-        audiences.retrospective_audience(t, audiences.promoted_skus(t, first, last), first, last, first),
-        f"{out}/retrospective_audience",
+    retrospective = audiences.retrospective_audience(t, audiences.promoted_skus(t, first, last), first, last, first)
+    publish_all(
+        {
+            "compare_campaigns": (comparison, f"{out}/compare_campaigns"),
+            "retrospective_audience": (retrospective, f"{out}/retrospective_audience"),
+            "campaign_scorecard": (
+                measurement.campaign_scorecard(t, measurement.campaign_audience(t)),
+                f"{out}/campaign_scorecard",
+            ),
+        }
     )
-    publish(measurement.campaign_scorecard(t, measurement.campaign_audience(t)), f"{out}/campaign_scorecard")
     return t.spark.read.schema(comparison.schema).parquet(f"{out}/compare_campaigns")
 
 
@@ -339,13 +352,18 @@ def regional_cohort_study(
 ) -> DataFrame:
     """Study a region's contacted customers: publish the cohort, its monthly
     behaviour and its response after contact; return the response table."""
+    shared_folder(t.spark)
     cohort = measurement.regional_cohort(
         t, audiences.region_stores(t, region_id), as_of, months, business_unit
     ).checkpoint()
-    publish(cohort, f"{out}/regional_cohort")
-    publish(measurement.cohort_behaviour(t, cohort, year), f"{out}/cohort_behaviour")
     response = measurement.post_contact_response(t, cohort, since)
-    publish(response, f"{out}/post_contact_response")
+    publish_all(
+        {
+            "regional_cohort": (cohort, f"{out}/regional_cohort"),
+            "cohort_behaviour": (measurement.cohort_behaviour(t, cohort, year), f"{out}/cohort_behaviour"),
+            "post_contact_response": (response, f"{out}/post_contact_response"),
+        }
+    )
     return t.spark.read.schema(response.schema).parquet(f"{out}/post_contact_response")
 
 
@@ -422,3 +440,5 @@ MONTHLY_KPI_PUBLISH_SQL = _counts_sql(
     "month",
     "'2025-05'",
 )
+
+CAMPAIGN_COMPARISON_SQL = measurement.COMPARE_CAMPAIGNS_SQL
