@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.dates import DateLike, lit_date
+from promolens.functions.median import exact_median
 from promolens.functions.numeric import half_even, int_pct, round_pct, scaled
 from promolens.operators.audiences import dominant_store
 from promolens.operators.core import subclass_names
@@ -283,9 +284,10 @@ def _median_baskets(t: Tables, qualifying: DataFrame, name: str) -> DataFrame:
         .agg(F.sum("net_amount").cast("double").alias("basket"))
     )
     per = q.join(totals, "ticket_id").groupBy("event_id", "basket").agg(F.count(F.lit(1)).alias("n"))
-    return per.groupBy("event_id").agg(
-        F.sum("n").alias("tickets"),
-        F.bround(F.expr("percentile(basket, 0.5, n)"), 0).cast("long").alias(name),
+    tickets = per.groupBy("event_id").agg(F.sum("n").alias("tickets"))
+    median = exact_median(per, ["event_id"], "basket", weight="n", name="_m")
+    return tickets.join(median, "event_id").select(
+        "event_id", "tickets", F.bround("_m", 0).cast("long").alias(name)
     )
 
 
@@ -385,10 +387,11 @@ def cohort_behaviour(
     cm = lines.groupBy("customer_id", F.date_format("visit_date", "yyyy-MM").alias("month")).agg(
         F.sum("gross_amount").cast("double").alias("spend"), F.count_distinct("ticket_id").alias("tickets")
     )
-    monthly = cm.groupBy("month").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.median("spend").cast("double").alias("median_spend"),
-        F.median(F.col("tickets").cast("double")).alias("median_tickets"),
+    monthly = (
+        cm.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .join(exact_median(cm, ["month"], "spend", name="median_spend"), "month")
+        .join(exact_median(cm, ["month"], "tickets", name="median_tickets"), "month")
     )
     overall = monthly.agg(F.median("median_spend")).scalar()
     costed = lines.where(F.col("unit_cost").isNotNull())
