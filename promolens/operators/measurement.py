@@ -387,11 +387,16 @@ def cohort_behaviour(
     cm = lines.groupBy("customer_id", F.date_format("visit_date", "yyyy-MM").alias("month")).agg(
         F.sum("gross_amount").cast("double").alias("spend"), F.count_distinct("ticket_id").alias("tickets")
     )
+    # Tickets per customer-month take few distinct values, so percentile's value
+    # map stays small even for a month of every customer; spend needs two passes.
     monthly = (
         cm.groupBy("month")
-        .agg(F.count(F.lit(1)).alias("customers"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.median(F.col("tickets").cast("double")).alias("median_tickets"),
+        )
         .join(exact_median(cm, ["month"], "spend", name="median_spend"), "month")
-        .join(exact_median(cm, ["month"], "tickets", name="median_tickets"), "month")
+        .select("month", "customers", "median_spend", "median_tickets")
     )
     overall = monthly.agg(F.median("median_spend")).scalar()
     costed = lines.where(F.col("unit_cost").isNotNull())
