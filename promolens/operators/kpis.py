@@ -202,8 +202,11 @@ def subclass_coverage(t: Tables, month: str, overlap: str = "per_promo", offer_t
     promoted = s.groupBy("offer_type_id").agg(F.count_distinct("subclass_id").alias("promoted_subclasses"))
     windows = s.select("offer_type_id", "start_date", "end_date", "store_id").distinct()
     store_days = _window_days(windows).select("offer_type_id", "store_id", "sale_date").distinct()
+    # Lines are cut to the promoted store-days before the distinct, so only those
+    # days are shuffled (and a date-partitioned table is pruned to them).
     sold = (
         t.ticket_lines.select("store_id", "sale_date", "article_id")
+        .join(store_days.select("store_id", "sale_date").distinct(), ["store_id", "sale_date"], "left_semi")
         .join(_hierarchy(t).select("article_id", "subclass_id"), "article_id")
         .select("store_id", "sale_date", "subclass_id")
         .distinct()
