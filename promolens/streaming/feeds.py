@@ -124,11 +124,20 @@ def run_ingest(
     quarantine_path: str,
     checkpoint: str,
     partition_by: str,
+    writers_per_day: int = 1,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Write accepted rows (exact copies once) partitioned by ``partition_by`` and
-    rejected rows with their reason, each through an exactly-once file sink."""
+    rejected rows with their reason, each through an exactly-once file sink.
+
+    Accepted rows are shuffled by day (and a hash of the row over
+    ``writers_per_day`` writers) before the sink, so each micro-batch writes a few
+    files per day rather than one per task and day; raise ``writers_per_day`` for
+    feeds whose batches carry a large share of rows for one day.
+    """
     columns = [c for c in checked.columns if c != "reason"]
     accepted = drop_resent(checked.where(F.col("reason").isNull()).select(columns))
+    spread = F.pmod(F.xxhash64(*columns), F.lit(max(1, writers_per_day)))
+    accepted = accepted.repartition(F.col(partition_by), spread)
     rejected = checked.where(F.col("reason").isNotNull())
     q1 = _run(
         accepted.writeStream.format("parquet").partitionBy(partition_by).option("path", accepted_path),
