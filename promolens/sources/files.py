@@ -12,7 +12,6 @@ refused, so a mistyped path cannot wipe unrelated data.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +59,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. In local mode with no setting, a scratch
-    folder is made and set; on a cluster the setting is required, since a folder
-    local to one machine is not visible to executors on others.
+    Read from ``spark.checkpoint.dir``. Where that is unset, a folder beside the
+    session's warehouse is used and set, since driver and executors share it too.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        folder = jdir.get() if jdir.isDefined() else None
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="promolens-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
         spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -82,6 +75,35 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/promolens/{job}/{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """Intermediate tables of one run, written to the shared folder.
+
+    Writing cuts the lineage: when an executor is lost, later steps read the
+    table again instead of repeating the work behind it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.root = run_folder(spark, job)
+        self.tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as an intermediate table and read it back."""
+        self.tables += 1
+        return self._write(df, f"{self.root}/{self.tables}")
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Write the run's result, then remove the intermediate tables."""
+        result = self._write(df, f"{self.root}-result")
+        fs, root = _fs(self.spark, self.root)
+        fs.delete(root, True)
+        return result
+
+    def _write(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def replace_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet", guard: bool = True
 ) -> None:
