@@ -23,6 +23,18 @@ def half_even(x: ColumnOrName, decimals: int = 0) -> Column:
     return r.cast("long") if decimals == 0 else r.cast("double")
 
 
+def quotient(num: ColumnOrName, den: ColumnOrName, decimals: int = 0) -> Column:
+    """``num / den`` of decimals, rounded half to even once: the remainder is
+    compared with half the divisor, so no digit is cut before. Null when ``den`` is
+    zero or null; a long, or a double where ``decimals`` is given."""
+    n, d = _c(num) * F.lit(10**decimals), F.nullif(_c(den), F.lit(0))
+    whole = F.call_function("div", n, d)
+    twice = 2 * F.abs(n % d)
+    up = (twice > F.abs(d)) | ((twice == F.abs(d)) & (whole % 2 != 0))
+    rounded = whole + F.when(up, F.signum(n.cast("double")) * F.signum(d.cast("double"))).otherwise(0).cast("long")
+    return rounded if decimals == 0 else rounded / F.lit(10.0**decimals)
+
+
 def half_up(x: ColumnOrName, decimals: int = 0) -> Column:
     """Round half away from zero, as SQL ``ROUND`` does."""
     r = F.round(_c(x), decimals)
@@ -59,5 +71,4 @@ def round_pct(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 def scaled(x: ColumnOrName, scale: float, decimals: int = 0) -> Column:
     """``x / scale`` rounded half to even (exact for decimal inputs)."""
-    d = F.try_divide(_c(x), F.lit(scale).cast("decimal(20,0)"))
-    return half_even(d, decimals)
+    return quotient(x, F.lit(int(scale)).cast("decimal(12,0)"), decimals)

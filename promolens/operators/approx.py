@@ -7,10 +7,8 @@ Sketches merge, so the count is partially aggregated before the shuffle.
 
 ``approx_median_shelf_price`` finds the weighted median on a log-bucketed
 histogram: prices fall into buckets of relative width ``alpha``, bucket weights
-are summed per group, and the answer is the smallest price of the bucket that
-holds the median rank, so it is a real price within ``alpha`` of the median's
-bucket. State per group is the number of occupied buckets, not the number of
-prices.
+are summed per group, and prices are ranked only inside the bucket that holds the
+median rank. The answer is a real price of the group at that rank.
 """
 
 from __future__ import annotations
@@ -52,17 +50,20 @@ def approx_median_shelf_price(t: Tables, as_of: DateLike, offer_types=None, alph
     w = promoted_shelf_prices(t, as_of, offer_types)
     groups = w.select(*MEDIAN_GROUP).distinct()
     priced = w.where(F.col("price").isNotNull()).withColumn("b", _bucket(F.col("price"), alpha))
-    buckets = priced.groupBy(*MEDIAN_GROUP, "b").agg(
-        F.sum("weight").alias("bw"), F.min("price").alias("low")
-    )
+    buckets = priced.groupBy(*MEDIAN_GROUP, "b").agg(F.sum("weight").alias("bw"))
     total = Window.partitionBy(*MEDIAN_GROUP)
     running = total.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = buckets.withColumn("n", F.sum("bw").over(total)).withColumn("cum", F.sum("bw").over(running))
+    ranked = buckets.withColumn("n", F.sum("bw").over(total)).withColumn("before", F.sum("bw").over(running) - F.col("bw"))
+    middle = ranked.where((F.col("before") * 2 < F.col("n")) & ((F.col("before") + F.col("bw")) * 2 >= F.col("n")))
+    b = middle.select(*[F.col(c).alias(f"_b_{c}") for c in [*MEDIAN_GROUP, "b"]], "n", "before")
+    inside = priced.join(b, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in [*MEDIAN_GROUP, "b"]])
+    prices = inside.groupBy(*MEDIAN_GROUP, "n", "before", "price").agg(F.sum("weight").alias("pw"))
+    upto = F.col("before") + F.sum("pw").over(total.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     median = (
-        ranked.where(F.col("cum") * 2 >= F.col("n"))
+        prices.withColumn("upto", upto)
+        .where(F.col("upto") * 2 >= F.col("n"))
         .groupBy(*MEDIAN_GROUP)
-        .agg(F.min(F.struct("b", "low")).alias("m"))
-        .select(*MEDIAN_GROUP, F.col("m.low").alias("approx_median"))
+        .agg(F.min("price").alias("approx_median"))
     )
     m = median.select(*[F.col(c).alias(f"_m_{c}") for c in MEDIAN_GROUP], "approx_median")
     cond = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in MEDIAN_GROUP]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.dates import DateLike, add_months, lit_date, shift_days, to_date
-from promolens.functions.numeric import half_up
+from promolens.functions.numeric import half_up, quotient
 from promolens.operators.core import stores_in_unit
 from promolens.sources.tables import Tables
 
@@ -39,20 +39,19 @@ def _days_columns(cap: int, decimals: int) -> list:
     """stock_units, daily_units and days from ``stock`` and ``sold`` (units over 30 days)."""
     stock = F.col("stock")
     sold = F.coalesce(F.col("sold"), F.lit(0).cast("decimal(28,3)"))
-    raw = F.try_divide(stock * F.lit(SALES_DAYS), sold)
     capped = F.when(sold == 0, F.signum(stock) * F.lit(cap)).otherwise(
-        F.least(F.greatest(F.bround(raw, decimals), F.lit(-cap)), F.lit(cap))
+        F.least(F.greatest(quotient(stock * F.lit(SALES_DAYS), sold, decimals), F.lit(-cap)), F.lit(cap))
     )
-    rate = F.try_divide(sold, F.lit(SALES_DAYS))
+    rate = quotient(sold, F.lit(SALES_DAYS).cast("decimal(4,0)"), decimals)
     if decimals == 0:
         return [
             F.bround(stock, 0).cast("long").alias("stock_units"),
-            F.bround(rate, 0).cast("long").alias("daily_units"),
+            rate.alias("daily_units"),
             capped.cast("long").alias("days"),
         ]
     return [
         F.bround(stock, decimals).cast("double").alias("stock_units"),
-        F.bround(rate, decimals).cast("double").alias("daily_units"),
+        rate.alias("daily_units"),
         capped.cast("double").alias("days"),
     ]
 

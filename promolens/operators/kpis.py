@@ -243,7 +243,7 @@ def _level_pair_sums(t: Tables, month: str, level: str, offer_types, month_rule:
     windows = (
         promos_in_month(t, month, offer_types, month_rule)
         .groupBy("store_id", key, "start_date", "end_date")
-        .agg(F.count(F.lit(1)).cast("decimal(7,0)").alias("w"))
+        .agg(F.count(F.lit(1)).cast("decimal(18,0)").alias("w"))
     )
     return daily.join(windows, ["store_id", key]).where(
         F.col("sale_date").between(F.col("start_date"), F.col("end_date"))
@@ -289,9 +289,11 @@ def promo_sales_share(t: Tables, month: str, overlap: str = "per_promo", offer_t
     )
 
 
-def promo_sales_totals(t: Tables, month: str, overlap: str = "per_promo", scale: float = 1e6) -> DataFrame:
+def promo_sales_totals(
+    t: Tables, month: str, overlap: str = "per_promo", scale: float = 1e6, offer_types=KPI_OFFER_TYPES
+) -> DataFrame:
     """One headline row: promoted and subclass sales and margin in whole millions, with shares."""
-    s = promo_sales_share(t, month, overlap)
+    s = promo_sales_share(t, month, overlap, offer_types)
     d = F.lit(int(scale)).cast("decimal(20,0)")
 
     def m(c: str) -> Column:
@@ -378,7 +380,7 @@ def promo_uplift(
         t.promotions.select("store_id", "article_id", "start_date", "end_date")
         .join(base.select("store_id", "article_id").distinct(), ["store_id", "article_id"], "left_semi")
         .groupBy("store_id", "article_id", "start_date", "end_date")
-        .agg(F.count(F.lit(1)).cast("decimal(7,0)").alias("w"))
+        .agg(F.count(F.lit(1)).cast("decimal(18,0)").alias("w"))
     )
     weighted = (
         base.join(covering, ["store_id", "article_id"])
@@ -399,9 +401,11 @@ def promo_uplift(
     )
 
 
-def uplift_summary(t: Tables, month: str, as_of: DateLike, by=("subclass_id",), overlap: str = "per_promo") -> DataFrame:
+def uplift_summary(
+    t: Tables, month: str, as_of: DateLike, by=("subclass_id",), overlap: str = "per_promo", offer_types=KPI_OFFER_TYPES
+) -> DataFrame:
     """Sums of the truncated per-day uplift rows, per subclass (or overall with ``by=()``)."""
-    u = promo_uplift(t, month, as_of, overlap)
+    u = promo_uplift(t, month, as_of, overlap, offer_types=offer_types)
     g = u.groupBy(*by).agg(F.sum("units").alias("units"), F.sum("baseline_units").alias("baseline_units"))
     return g.select(
         *by,
@@ -421,9 +425,10 @@ def baseline_coverage(
     overlap: str = "per_promo",
     business_unit: int = 2,
     excluded_code: int = BASELINE_EXCLUDED_STORE_CODE,
+    offer_types=KPI_OFFER_TYPES,
 ) -> DataFrame:
     """How many promoted day-store-article keys with sales lack a baseline."""
-    keys = promo_sales(t, month, "article", overlap).select("sale_date", "store_id", "article_id").distinct()
+    keys = promo_sales(t, month, "article", overlap, offer_types).select("sale_date", "store_id", "article_id").distinct()
     base = _baseline_in_scope(t, as_of, business_unit, excluded_code).select(
         "sale_date", "store_id", "article_id"
     ).distinct()
@@ -564,7 +569,7 @@ def monthly_class_units(
     )
     daily = lines.groupBy("store_id", "sale_date", "month_start", "class_id").agg(F.sum("units").alias("u"))
     windows = promos.groupBy("store_id", "class_id", "month_start", *HISTORY_KEYS[:-1]).agg(
-        F.count(F.lit(1)).cast("decimal(7,0)").alias("w")
+        F.count(F.lit(1)).cast("decimal(18,0)").alias("w")
     )
     class_units = (
         daily.join(windows, ["store_id", "class_id", "month_start"])
@@ -572,7 +577,11 @@ def monthly_class_units(
         .groupBy(*HISTORY_KEYS)
         .agg(F.sum(F.col("u") * F.col("w")).cast("decimal(28,3)").alias("class_units"))
     )
-    out = class_units.join(promo_units, HISTORY_KEYS, "left")
+    keys = [F.col(k).alias(f"_p_{k}") for k in HISTORY_KEYS]
+    promo_units = promo_units.select(*keys, "promo_units")
+    # Group, department or class may be null; a null key still matches its own row.
+    same_key = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in HISTORY_KEYS]
+    out = class_units.join(promo_units, same_key, "left")
     return out.select(
         *HISTORY_KEYS,
         F.coalesce("promo_units", F.lit(0).cast("decimal(28,3)")).cast("decimal(28,3)").alias("promo_units"),
@@ -791,5 +800,7 @@ SELECT cu.month, cu.offer_type_id, cu.start_date, cu.end_date, cu.group_id, cu.d
        coalesce(pu.promo_units, 0) AS promo_units, cu.class_units,
        round_even(CAST(coalesce(pu.promo_units, 0) AS DOUBLE) * 100 / NULLIF(CAST(cu.class_units AS DOUBLE), 0), 1)
          AS unit_share_pct
-FROM cu LEFT JOIN pu USING (month, offer_type_id, start_date, end_date, group_id, dept_id, class_id)
+FROM cu LEFT JOIN pu ON cu.month = pu.month AND cu.offer_type_id = pu.offer_type_id
+  AND cu.start_date = pu.start_date AND cu.end_date = pu.end_date AND cu.group_id IS NOT DISTINCT FROM pu.group_id
+  AND cu.dept_id IS NOT DISTINCT FROM pu.dept_id AND cu.class_id IS NOT DISTINCT FROM pu.class_id
 """

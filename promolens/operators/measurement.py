@@ -281,7 +281,7 @@ def _median_baskets(t: Tables, qualifying: DataFrame, name: str) -> DataFrame:
         t.ticket_lines.select("ticket_id", "net_amount")
         .join(q.select("ticket_id").distinct(), "ticket_id", "left_semi")
         .groupBy("ticket_id")
-        .agg(F.sum("net_amount").cast("double").alias("basket"))
+        .agg(F.sum("net_amount").alias("basket"))
     )
     per = q.join(totals, "ticket_id").groupBy("event_id", "basket").agg(F.count(F.lit(1)).alias("n"))
     tickets = per.groupBy("event_id").agg(F.sum("n").alias("tickets"))
