@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 from promolens.functions.dates import DateLike, lit_date, month_bounds, shift_days, to_date
 from promolens.operators import audiences, checks, core, daily, kpis, measurement, products
 from promolens.plans.ledger import upsert_campaign
-from promolens.sources.files import replace_table, shared_folder, sheet_ready
+from promolens.sources.files import replace_partitions, replace_table, shared_folder, sheet_ready
 from promolens.sources.tables import Tables
 
 
 def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
-    """Write ``df`` to ``path`` replacing its earlier copy; return the rows written."""
+    """Write ``df`` to ``path`` in place of the whole earlier copy; return the rows written."""
     obs = Observation()
     replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, fmt)
     return int(obs.get["rows"])
@@ -95,12 +95,12 @@ def monthly_kpis(t: Tables, month: str, as_of: DateLike, offer_types=(10, 11, 12
         "promo_margin": kpis.promo_margin(t, month, offer_types=offer_types),
         "subclass_coverage": kpis.subclass_coverage(t, month, offer_types=offer_types),
         "promo_sales_share": kpis.promo_sales_share(t, month, offer_types=offer_types),
-        "promo_sales_totals": kpis.promo_sales_totals(t, month),
+        "promo_sales_totals": kpis.promo_sales_totals(t, month, offer_types=offer_types),
         "promo_unit_share": kpis.promo_unit_share(t, month, offer_types=offer_types),
-        "promo_uplift": kpis.promo_uplift(t, month, as_of),
-        "uplift_summary": kpis.uplift_summary(t, month, as_of),
-        "baseline_coverage": kpis.baseline_coverage(t, month, as_of),
-        "ticket_share": kpis.ticket_share(t, month),
+        "promo_uplift": kpis.promo_uplift(t, month, as_of, offer_types=offer_types),
+        "uplift_summary": kpis.uplift_summary(t, month, as_of, offer_types=offer_types),
+        "baseline_coverage": kpis.baseline_coverage(t, month, as_of, offer_types=offer_types),
+        "ticket_share": kpis.ticket_share(t, month, offer_types=offer_types),
         "event_count": kpis.event_count(t, month, offer_types),
         "promo_store_lists": kpis.promo_store_lists(t, month, offer_types=offer_types),
         "prior_offer_prices": daily.prior_offer_prices(t, as_of),
@@ -132,7 +132,9 @@ def margin_history_publish(
     partitioned by month; rerunning a month replaces only that month's partition.
     Returns the published table."""
     history = kpis.margin_history(t, first_month, last_month, offer_types)
-    publish(history, out, partition_by=["month"])
+    months = F.sequence(F.lit(f"{first_month}-01").cast("date"), F.lit(f"{last_month}-01").cast("date"), F.expr("interval 1 month"))
+    computed = t.spark.range(1).select(F.explode(months).alias("day")).select(F.date_format("day", "yyyy-MM").alias("month"))
+    replace_partitions(history, out, "month", computed)
     published = t.spark.read.schema(history.schema).parquet(out).select(history.columns)
     return published.where(F.col("month").between(first_month, last_month))
 
@@ -246,7 +248,7 @@ def weekly_audience_build(
         campaign,
         shift_days(as_of, 1),
     ).checkpoint()
-    upsert_campaign(t.spark, ledger_path, rows)
+    upsert_campaign(t.spark, ledger_path, rows, [campaign.upper()])
     audience_export(rows, subs, export_folder)
     return rows
 
@@ -313,13 +315,11 @@ def campaign_results_publish(t: Tables, out: str, window_days: int = 7, business
     """Publish the results table and conversion by subclass, partitioned by
     campaign so a rerun replaces only the measured campaigns; return the results."""
     results = campaign_results(t, window_days, business_unit)
-    publish(results, f"{out}/campaign_results", partition_by=["campaign"])
     audience = measurement.campaign_audience(t)
-    publish(
-        measurement.conversion_by_subclass(t, audience, window_days, match="any"),
-        f"{out}/conversion_by_subclass",
-        partition_by=["campaign"],
-    )
+    measured = audience.select("campaign")
+    replace_partitions(results, f"{out}/campaign_results", "campaign", measured)
+    by_subclass = measurement.conversion_by_subclass(t, audience, window_days, match="any")
+    replace_partitions(by_subclass, f"{out}/conversion_by_subclass", "campaign", measured)
     back = t.spark.read.schema(results.schema).parquet(f"{out}/campaign_results")
     return back.select(results.columns)
 

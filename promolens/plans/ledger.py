@@ -1,17 +1,19 @@
 """The campaign ledger: every audience row ever sent, stored partitioned by campaign.
 
 A campaign is written as a whole: writing its rows replaces that campaign's
-partition and leaves every other campaign untouched, so rerunning a weekly build
-or a backfill never duplicates rows. Spark stages the new files and commits them
-at the end of the job, so a failed write keeps the earlier partition.
+rows and leaves every other campaign untouched, so rerunning a weekly build or a
+backfill never duplicates rows. The new ledger takes the place of the old one in a
+single step, so a merge that fails midway changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.sources.files import read_audience_files, replace_table
+from promolens.sources.files import read_audience_files, replace_partitions
 from promolens.sources.schemas import AUDIENCE_FILE, CAMPAIGN_LEDGER
 from promolens.sources.tables import conform
 
@@ -26,19 +28,22 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CAMPAIGN_LEDGER).parquet(path).select(LEDGER_COLUMNS)
 
 
-def store_ledger(rows: DataFrame, path: str) -> None:
-    """Write ledger rows partitioned by campaign, replacing the campaigns they hold."""
-    replace_table(conform(rows, "campaign_ledger"), path, ["campaign"])
+def store_ledger(rows: DataFrame, path: str, campaigns: Sequence[str] = ()) -> None:
+    """Write ledger rows partitioned by campaign, replacing the campaigns they hold
+    and those named in ``campaigns``, which may have no rows any more."""
+    named = F.explode(F.array(*map(F.lit, campaigns)).cast("array<string>"))
+    replaced = rows.select("campaign").union(rows.sparkSession.range(1).select(named))
+    replace_partitions(conform(rows, "campaign_ledger"), path, "campaign", replaced)
 
 
-def upsert_campaign(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+def upsert_campaign(spark: SparkSession, path: str, rows: DataFrame, campaigns: Sequence[str] = ()) -> DataFrame:
     """Merge the rows of one or more campaigns into the ledger.
 
-    Every campaign present in ``rows`` (names compared exactly) is replaced by
+    Every campaign present in ``rows`` or named in ``campaigns`` is replaced by
     these rows; all other campaigns keep their rows as they are, repeats included.
     Merging the same rows again gives the same ledger.
     """
-    store_ledger(rows, path)
+    store_ledger(rows, path, campaigns)
     return read_ledger(spark, path)
 
 
@@ -46,20 +51,21 @@ def label_audience_rows(files: DataFrame, send_dates: DataFrame, members: DataFr
     """Ledger rows from audience file rows.
 
     The campaign and label come from each file name; labels are recoded to ledger
-    profiles (unknown labels become null); the send date comes from the
-    ``send_dates`` parameter table (campaign, send_date); the identity document is
+    profiles (unknown labels become null); the send date comes from the file's
+    folder through the table ``send_dates`` (folder, send_date); the identity document is
     added from the members (null when the customer is unknown).
     """
     recode = F.create_map(*[x for k, v in FILE_PROFILES.items() for x in (F.lit(k), F.lit(v))])
     rows = files.select(
         F.col("file_campaign").alias("campaign"),
+        F.col("file_folder").alias("folder"),
         recode[F.col("file_label")].alias("profile"),
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("subclass_id").cast("long").alias("subclass_id"),
         "email",
         "phone",
     )
-    dated = rows.join(send_dates.select("campaign", "send_date"), "campaign", "left")
+    dated = rows.join(send_dates.select("folder", "send_date"), "folder", "left")
     docs = members.select("customer_id", "doc_type", "doc_number")
     return dated.join(docs, "customer_id", "left").select(LEDGER_COLUMNS)
 
@@ -74,7 +80,7 @@ def backfill_ledger(
 ) -> DataFrame:
     """Load exported audience files into the ledger and return the loaded rows.
 
-    Reads every file of ``folder`` whose name matches ``glob``, keeping
+    Reads every file below ``folder`` whose name matches ``glob``, keeping
     identifiers as text so leading zeros survive, labels each row from its file
     name and replaces the loaded campaigns in the ledger.
     """

@@ -5,7 +5,7 @@ take that root from the session's ``spark.checkpoint.dir``, the shared folder th
 cluster already trusts for reliable checkpoints, and give each run its own
 subfolder there.
 
-A published table is replaced with Spark's own overwrite, and only when the
+A published table is replaced by renaming, and only when the
 folder holds nothing but an earlier Spark output; any other existing folder is
 refused, so a mistyped path cannot wipe unrelated data.
 """
@@ -104,25 +104,52 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def replace_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet", guard: bool = True
-) -> None:
-    """Write ``df`` to ``path``, replacing an earlier copy.
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Write ``df`` as the table at ``path``, in place of an earlier copy.
 
-    With ``partition_by``, only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite) and the others stay as they are. Spark stages
-    the files and commits them at the end of the job, so a failed write leaves
-    the earlier copy in place. ``guard=False`` skips the check that an existing
-    folder is an earlier Spark output, for sinks that own their folder.
+    The new copy is written beside the target and takes its place by renaming
+    once it is complete, so a failed write changes nothing. The earlier copy stays
+    beside it in a hidden folder ``.<name>.replaced-<run>`` that readers skip.
     """
-    if guard:
-        check_replaceable(df.sparkSession, path)
-    writer = df.write.format(fmt).mode("overwrite")
+    spark = df.sparkSession
+    check_replaceable(spark, path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex
+    staged = f"{parent}/.{name}.new-{run}"
+    writer = df.write.format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True).option("dateFormat", "yyyy-MM-dd").option("escape", '"')
-    writer.save(path)
+        writer = writer.options(
+            header=True,
+            dateFormat="yyyy-MM-dd",
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+    writer.save(staged)
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        _rename(spark, path, f"{parent}/.{name}.replaced-{run}")
+    _rename(spark, staged, path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = _fs(spark, old)
+    if not fs.rename(source, _fs(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, replaced: DataFrame) -> None:
+    """Put ``df`` in place of the partitions listed in ``replaced`` (one column, ``column``).
+
+    Listed partitions that ``df`` has no rows for end up empty; all others keep
+    their rows. Readers see either the table before or the table after.
+    """
+    if exists(df.sparkSession, path):
+        before = df.sparkSession.read.schema(df.schema).parquet(path)
+        df = before.join(replaced.distinct(), column, "left_anti").select(df.columns).unionByName(df)
+    replace_table(df, path, [column])
 
 
 def sheet_ready(df: DataFrame) -> DataFrame:
@@ -157,7 +184,8 @@ def audience_file_label(pattern: str = r"^(.*) - ([^.]+)\.[^.]+$") -> tuple[F.Co
 
 def read_audience_files(spark: SparkSession, folder: str, glob: str, schema: T.StructType) -> DataFrame:
     """Every file of ``folder`` matching ``glob`` (CSV with a header), identifiers
-    kept as text, with ``file_campaign`` and ``file_label`` from each file name."""
+    kept as text, with ``file_campaign`` and ``file_label`` from each file name and
+    ``file_folder``, the name of the folder that holds it."""
     campaign, label = audience_file_label()
     df = (
         spark.read.schema(schema)
@@ -166,4 +194,5 @@ def read_audience_files(spark: SparkSession, folder: str, glob: str, schema: T.S
         .option("recursiveFileLookup", True)
         .csv(folder)
     )
-    return df.select("*", campaign.alias("file_campaign"), label.alias("file_label"))
+    parent = F.url_decode(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
+    return df.select("*", campaign.alias("file_campaign"), label.alias("file_label"), parent.alias("file_folder"))

@@ -5,24 +5,23 @@ table's declared schema, keeps its progress in a checkpoint folder and can be
 stopped and restarted at any point: a restart resumes from the last committed
 micro-batch, without losing or doubling rows.
 
-Re-sent rows are exact copies, load stamp included, so exact duplicates are
-dropped with a stateful ``dropDuplicates`` over a short watermark on the load
-stamp; state for a row is kept only while a copy can still arrive.
+Files may arrive at any time after their load stamp, and re-sent rows (exact
+copies, load stamp included) may follow weeks later. Each micro-batch therefore
+compares its rows with those already recorded for the same days, and writes into a
+folder of its own, which a replay of the batch rewrites. No state is kept in memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from promolens.sources.files import replace_table
+from promolens.sources.files import exists
 from promolens.sources.schemas import SCHEMAS
 from promolens.sources.tables import conform
 
-# How long after a row's load stamp a re-sent copy may still arrive.
-RESEND_DELAY = "1 day"
-
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files of ``folder``, read with the declared schema of ``table``."""
@@ -32,9 +31,25 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return conform(reader.parquet(folder), table)
 
 
-def drop_resent(feed: DataFrame, stamp: str = "loaded_at", delay: str = RESEND_DELAY) -> DataFrame:
-    """Keep one copy of rows that are equal in every column."""
-    return feed.withWatermark(stamp, delay).dropDuplicates(feed.columns)
+def new_rows(batch: DataFrame, recorded: str, batch_id: int, day: str) -> DataFrame:
+    """The distinct rows of ``batch`` that no other batch has recorded under ``recorded``.
+
+    Only the days (column ``day``) that the batch touches are read back.
+    """
+    fresh = batch.distinct()
+    if not exists(batch.sparkSession, recorded):
+        return fresh
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+    earlier = batch.sparkSession.read.schema(schema).parquet(recorded).where(F.col("batch_id") != batch_id)
+    earlier = earlier.join(batch.select(day).distinct(), day, "left_semi").select(batch.columns)
+    return fresh.join(earlier, [fresh[c].eqNullSafe(earlier[c]) for c in batch.columns], "left_anti")
+
+
+def _record(rows: DataFrame, path: str, batch_id: int, day: str | None = None) -> None:
+    """Write the batch's own folder; a replay of the batch rewrites it. A day with
+    many rows is spread over as many writers as its size asks for."""
+    writer = (rows.hint("rebalance", day) if day else rows).write.mode("overwrite")
+    (writer.partitionBy(day) if day else writer).parquet(f"{path}/batch_id={batch_id}")
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
@@ -50,52 +65,37 @@ SALES_SUMS = ["units", "net_amount", "gross_amount"]
 
 
 def on_time(late_days: int) -> Column:
-    """Lines loaded at most ``late_days`` days after their sale day."""
-    return F.datediff(F.to_date("loaded_at"), F.col("sale_date")) <= late_days
-
-
-def store_day_sales(feed: DataFrame, late_days: int = 30) -> DataFrame:
-    """Running lines, units and amounts per store and sale day.
-
-    Lines loaded more than ``late_days`` after their sale day are ignored; exact
-    re-sent lines count once; returns (negative lines) count with their sign.
-    """
-    lines = drop_resent(feed.where(on_time(late_days)))
-    return lines.groupBy("store_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in SALES_SUMS]
-    )
+    """Lines loaded at most ``late_days`` days (UTC) after their sale day."""
+    loaded = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return F.datediff(loaded, F.col("sale_date")) <= late_days
 
 
 def run_store_day_sales(feed: DataFrame, out: str, checkpoint: str, late_days: int = 30) -> StreamingQuery:
-    """Process every feed file available now and record the updated totals.
+    """Process every feed file available now and record its sales per store and day.
 
-    Each micro-batch writes the store-days it changed into ``out/batch_id=<n>``.
-    A batch replayed after a restart rewrites its own partition with the same
-    rows, so the record is exactly once; ``store_day_totals`` reads the latest
-    value of each store-day.
+    Lines loaded more than ``late_days`` after their sale day are ignored; exact
+    re-sent lines count once; returns (negative lines) count with their sign. Each
+    micro-batch records its new lines, then their sums; ``store_day_totals`` adds up
+    the sums of all batches.
     """
 
-    def record(updates: DataFrame, batch_id: int) -> None:
-        replace_table(updates.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"], guard=False)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        lines = new_rows(batch.where(on_time(late_days)), f"{out}/lines", batch_id, "sale_date")
+        _record(lines, f"{out}/lines", batch_id, "sale_date")
+        written = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/lines/batch_id={batch_id}")
+        sums = written.groupBy("store_id", "sale_date").agg(
+            F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in SALES_SUMS]
+        )
+        _record(sums, f"{out}/sums", batch_id)
 
-    writer = store_day_sales(feed, late_days).writeStream.outputMode("update").foreachBatch(record)
-    return _run(writer, checkpoint)
+    return _run(feed.writeStream.foreachBatch(record), checkpoint)
 
 
 def store_day_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest running totals of each store and day recorded under ``out``."""
-    recorded = spark.read.parquet(out)
-    latest = F.max_by(F.struct("lines", *SALES_SUMS), "batch_id")
-    return (
-        recorded.groupBy("store_id", "sale_date")
-        .agg(latest.alias("v"))
-        .select(
-            "store_id",
-            "sale_date",
-            F.col("v.lines").cast("long").alias("lines"),
-            *[F.col(f"v.{c}").alias(c) for c in SALES_SUMS],
-        )
-    )
+    """Running lines, units and amounts of each store and day recorded under ``out``."""
+    sums = spark.read.parquet(f"{out}/sums").groupBy("store_id", "sale_date")
+    totals = [F.sum(c).cast(kind).alias(c) for c, kind in zip(SALES_SUMS, ("decimal(28,3)", "decimal(28,4)", "decimal(28,4)"))]
+    return sums.agg(F.sum("lines").alias("lines"), *totals)
 
 
 # Ingest with quarantine
@@ -118,36 +118,17 @@ def _checked(feed: DataFrame, rules: list[tuple[str, DataFrame, str]], required:
     return out.withColumn("reason", F.coalesce(*reasons)).select(*feed.columns, "reason")
 
 
-def run_ingest(
-    checked: DataFrame,
-    accepted_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    partition_by: str,
-    writers_per_day: int = 1,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Write accepted rows (exact copies once) partitioned by ``partition_by`` and
-    rejected rows with their reason, each through an exactly-once file sink.
-
-    Accepted rows are shuffled by day (and a hash of the row over
-    ``writers_per_day`` writers) before the sink, so each micro-batch writes a few
-    files per day rather than one per task and day; raise ``writers_per_day`` for
-    feeds whose batches carry a large share of rows for one day.
-    """
+def run_ingest(checked: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str, partition_by: str) -> StreamingQuery:
+    """Write accepted rows (exact copies once) partitioned by ``partition_by``, and
+    rejected rows with their reason. Both are exactly once across restarts."""
     columns = [c for c in checked.columns if c != "reason"]
-    accepted = drop_resent(checked.where(F.col("reason").isNull()).select(columns))
-    spread = F.pmod(F.xxhash64(*columns), F.lit(max(1, writers_per_day)))
-    accepted = accepted.repartition(F.col(partition_by), spread)
-    rejected = checked.where(F.col("reason").isNotNull())
-    q1 = _run(
-        accepted.writeStream.format("parquet").partitionBy(partition_by).option("path", accepted_path),
-        f"{checkpoint}/accepted",
-    )
-    q2 = _run(
-        rejected.writeStream.format("parquet").option("path", quarantine_path),
-        f"{checkpoint}/quarantine",
-    )
-    return q1, q2
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("reason").isNull()).select(columns)
+        _record(new_rows(accepted, accepted_path, batch_id, partition_by), accepted_path, batch_id, partition_by)
+        _record(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+
+    return _run(checked.writeStream.foreachBatch(record), checkpoint)
 
 
 def check_ticket_lines(feed: DataFrame, articles: DataFrame, shops: DataFrame) -> DataFrame:

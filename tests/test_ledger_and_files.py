@@ -55,14 +55,17 @@ def test_upsert_replaces_only_the_merged_campaign(spark, tmp_path):
 
 def test_backfill_labels_rows_from_file_names(spark, tmp_path):
     folder = tmp_path / "files"
-    folder.mkdir()
+    for name in ("2025-03-03", "2025-03-10"):
+        (folder / name).mkdir(parents=True)
     # Made-up audience exports for the test; names contain spaces and a plus sign.
-    (folder / "FLASH 03 - LAPSED.csv").write_text("customer_id,subclass_id,email,phone\n7,0042,,0991\n8,42,c@x,\n")
-    (folder / "FLASH 03 - ACTIVE.csv").write_text("customer_id,subclass_id,email,phone\n9,43,d@x,0992\n")
-    (folder / "A+B - OTHER.csv").write_text("customer_id,subclass_id,email,phone\n10,44,,\n")
+    (folder / "2025-03-03" / "FLASH 03 - LAPSED.csv").write_text("customer_id,subclass_id,email,phone\n7,0042,,0991\n8,42,c@x,\n")
+    (folder / "2025-03-03" / "FLASH 03 - ACTIVE.csv").write_text("customer_id,subclass_id,email,phone\n9,43,d@x,0992\n")
+    (folder / "2025-03-10" / "A+B - OTHER.csv").write_text("customer_id,subclass_id,email,phone\n10,44,,\n")
+    # Sent again a week later: the same file name in the folder of another date.
+    (folder / "2025-03-10" / "FLASH 03 - ACTIVE.csv").write_text("customer_id,subclass_id,email,phone\n9,43,d@x,0992\n")
     (folder / "notes.txt").write_text("not an audience\n")
     members = spark.createDataFrame([(7, "C", "1112223"), (9, "P", "X9")], "customer_id long, doc_type string, doc_number string")
-    dates = spark.createDataFrame([("FLASH 03", D1), ("A+B", D2)], "campaign string, send_date date")
+    dates = spark.createDataFrame([("2025-03-03", D1), ("2025-03-10", D2)], "folder string, send_date date")
     path = str(tmp_path / "ledger")
     first = _sorted(ledger.backfill_ledger(spark, str(folder), "* - *.csv", dates, members, path))
     again = _sorted(ledger.backfill_ledger(spark, str(folder), "* - *.csv", dates, members, path))
@@ -72,10 +75,11 @@ def test_backfill_labels_rows_from_file_names(spark, tmp_path):
             ("FLASH 03", D1, "lapsed", 7, 42, "C", "1112223", None, "0991"),
             ("FLASH 03", D1, "lapsed", 8, 42, None, None, "c@x", None),
             ("FLASH 03", D1, "active", 9, 43, "P", "X9", "d@x", "0992"),
+            ("FLASH 03", D2, "active", 9, 43, "P", "X9", "d@x", "0992"),
             ("A+B", D2, None, 10, 44, None, None, None, None),
         ]
     )
-    assert len(ledger.read_ledger(spark, path).collect()) == 4
+    assert len(ledger.read_ledger(spark, path).collect()) == 5
 
 
 def test_replace_refuses_a_folder_spark_did_not_write(spark, tmp_path):
@@ -95,9 +99,28 @@ def test_replace_refuses_a_folder_spark_did_not_write(spark, tmp_path):
 def test_partitioned_replace_keeps_other_partitions(spark, tmp_path):
     out = str(tmp_path / "hist")
     files.replace_table(spark.createDataFrame([("2025-01", 1), ("2025-02", 2)], "month string, v long"), out, ["month"])
-    files.replace_table(spark.createDataFrame([("2025-02", 20)], "month string, v long"), out, ["month"])
+    month = spark.createDataFrame([("2025-02",)], "month string")
+    newer = spark.createDataFrame([("2025-02", 20)], "v_month string, v long").withColumnRenamed("v_month", "month")
+    files.replace_partitions(newer, out, "month", month)
     got = sorted((r.month, r.v) for r in spark.read.parquet(out).collect())
     assert got == [("2025-01", 1), ("2025-02", 20)]
+    # A rerun without rows empties the partition that it computed.
+    files.replace_partitions(newer.limit(0), out, "month", month)
+    assert [(r.month, r.v) for r in spark.read.parquet(out).collect()] == [("2025-01", 1)]
+
+
+def test_failed_write_keeps_the_earlier_copy(spark, tmp_path):
+    out = str(tmp_path / "report")
+    files.replace_table(spark.range(3), out)
+    with pytest.raises(Exception, match="stop here"):
+        files.replace_table(spark.range(9).withColumn("id", F.raise_error(F.lit("stop here")).cast("long")), out)
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_csv_values_keep_their_edge_spaces(spark, tmp_path):
+    out = str(tmp_path / "csv")
+    files.replace_table(spark.createDataFrame([(" milk ",)], "name string"), out, fmt="csv")
+    assert [r.name for r in spark.read.option("header", True).csv(out).collect()] == [" milk "]
 
 
 def test_sheet_ready_writes_dates_as_text_and_undefined_ratios_as_null(spark):

@@ -79,6 +79,27 @@ def test_ticket_ingest_quarantines_unknown_keys_and_keeps_copies_once(spark, tmp
     assert sorted((r.ticket_id, r.reason) for r in bad.collect()) == [(2, "unknown article"), (3, "unknown store")]
 
 
+def test_late_files_and_late_copies_count_once(spark, tmp_path):
+    """A backlog file arrives days after its load stamp; a copy of an old line a week later."""
+    d = dt.date(2025, 3, 1)
+    legs = [
+        [_line(1, 5, 100, d, "1.000", "1.0000", T0 + dt.timedelta(days=9))],
+        [_line(2, 5, 100, d, "1.000", "2.0000", T0)],
+        [_line(2, 5, 100, d, "1.000", "2.0000", T0), _line(1, 5, 100, d, "1.000", "1.0000", T0 + dt.timedelta(days=9))],
+    ]
+    articles, shops = spark.createDataFrame([(100,)], "article_id long"), spark.createDataFrame([(5,)], "store_id long")
+    feed = str(tmp_path / "feed")
+    for rows in legs:
+        _append(spark, rows, TICKET_LINES, feed)
+        lines = feeds.read_feed(spark, feed, "ticket_lines")
+        feeds.run_store_day_sales(lines, str(tmp_path / "sales"), str(tmp_path / "c1"))
+        checked = feeds.check_ticket_lines(lines, articles, shops)
+        feeds.run_ingest(checked, str(tmp_path / "ok"), str(tmp_path / "bad"), str(tmp_path / "c2"), "sale_date")
+    total = feeds.store_day_totals(spark, str(tmp_path / "sales")).first()
+    assert (total.lines, total.net_amount) == (2, Decimal("3.0000"))
+    assert sorted(r.ticket_id for r in feeds.read_ingested(spark, str(tmp_path / "ok"), "ticket_lines").collect()) == [1, 2]
+
+
 def test_loyalty_ingest_quarantines_missing_and_unknown_customers(spark, tmp_path):
     d = dt.date(2025, 3, 1)
     rows = [
