@@ -5,7 +5,7 @@ finds are labelled examples. From a bounded sample of each kind an automaton of
 format is inferred (``automaton``), and one more from ordinary long strings. Every
 long string of the corpus that no pattern covers is then scored: it is reported when
 some kind explains its format better than the ordinary automaton does, by at least
-as much as it does for nearly all examples.
+half of what it does for nearly all examples.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class FormatModel:
         self.kinds = [Automaton(texts) for texts in examples.values() if texts]
         self.ordinary = Automaton(ordinary)
         scores = sorted(self.score(text) for texts in examples.values() for text in texts)
-        self.least = max(0.1, scores[len(scores) // 20]) if scores else float("inf")
+        self.least = max(0.1, scores[len(scores) // 20] / 2) if scores else float("inf")
 
     def score(self, text: str) -> float:
         best = max((a.log_likelihood(text) for a in self.kinds), default=float("-inf"))
