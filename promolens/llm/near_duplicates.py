@@ -8,8 +8,8 @@ in, so some part is equal in both. A tile holds the documents of two adjacent ba
 that agree in one whole part. No shingle shared by many documents makes a tile by
 itself, and every linked pair shares a tile.
 
-Verification. Each document has a hashed bitmap as wide as its size asks for. Bits
-that only one of two bitmaps has count shingles that only one set has, which bounds
+Verification. Each document has a hashed bitmap as its signature. Bits that only one
+of two signatures has count shingles that only one set has, which bounds
 the overlap from above; pairs that pass are settled by intersecting their sorted
 shingle arrays.
 
@@ -21,12 +21,14 @@ are compared pair by pair. Documents with equal shingle sets are one node throug
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.graph import connected_components
@@ -35,6 +37,8 @@ from promolens.sources.files import Workspace
 
 # Partitions of the shingle hashes that a document may try until few parts are empty.
 TRIES = 32
+SIGNATURE_WORDS = 16
+LEADERS = 4
 
 
 class Tiling:
@@ -92,23 +96,28 @@ class Tiling:
                 found.append(mix(missing + tag))
         return np.concatenate([np.zeros(0, dtype=np.uint64), *found])
 
-    def bitmap(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashed bitmap with 4 to 8 bits for each shingle."""
-        words = max(4, 2 ** (len(shingles).bit_length() - 1) // 8)
-        bits = np.zeros(64 * words, dtype=bool)
-        bits[(mix(shingles) % np.uint64(64 * words)).astype(np.int64)] = True
-        return np.packbits(bits, bitorder="little").view(np.int64)
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of ``SIGNATURE_WORDS`` 64-bit words with a bit set for every shingle."""
+    bits = np.zeros(64 * SIGNATURE_WORDS, dtype=bool)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.int64)
 
 
-def _fold(bits, words):
-    """SQL: the bitmap ``bits`` folded to ``words`` words, by OR."""
-    return F.transform(
-        F.sequence(F.lit(1), words),
-        lambda i: F.aggregate(
-            F.sequence(i, F.size(bits), words), F.lit(0).cast("long"), lambda a, j: a.bitwiseOR(F.element_at(bits, j))
-        ),
-    )
+def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * overlap >= percent * (n_a + n_b - overlap)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and signatures of the nodes ``a`` and ``b`` (struct columns) allow a link."""
+    a, b = F.col(a), F.col(b)
+
+    def only(x: Column, y: Column) -> Column:
+        words = [F.bit_count(x["bits"][i].bitwiseAND(F.bitwise_not(y["bits"][i]))) for i in range(SIGNATURE_WORDS)]
+        return functools.reduce(operator.add, words)
+
+    most = F.least(a["n"] - only(a, b), b["n"] - only(b, a))
+    return _enough(F.least(a["n"], b["n"]), a["n"], b["n"], percent) & _enough(most, a["n"], b["n"], percent)
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -133,7 +142,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             node = [node_of(x) if len(x) else None for x in found]
             twin = [node_of(~x) if len(x) else None for x in found]
             columns = {"doc_id": ids, "n": [len(x) for x in found], "node": node, "twin": twin}
-            yield pa.RecordBatch.from_pydict(columns, pa.schema([(c, pa.int64()) for c in columns]))
+            columns = {c: pa.array(x, pa.int64()) for c, x in columns.items()}
+            columns["bits"] = pa.array([signature(x) for x in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiling = Tiling(similarity)
@@ -143,77 +154,68 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             yield pa.RecordBatch.from_pydict({"tile": np.concatenate(keys).view(np.int64), "node": nodes})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiling = Tiling(similarity)
         for _, found in shingle_sets(batches, words):
-            lists = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "node": pa.array([node_of(x) for x in found], pa.int64()),
-                    "bits": pa.array([tiling.bitmap(x) for x in found], lists),
-                    "shingles": pa.array([x.view(np.int64) for x in found], lists),
-                }
-            )
-
-    sized = work.keep(texts.mapInArrow(sets, "doc_id long, n long, node long, twin long"))
+            hashes = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict({"node": pa.array([node_of(x) for x in found], pa.int64()), "shingles": hashes})
+
+    sized = work.keep(texts.mapInArrow(sets, "doc_id long, n long, node long, twin long, bits array<long>"))
     nodes = work.keep(
         sized.filter("n > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.min("twin").alias("t1"), F.max("twin").alias("t2"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.first(F.struct("n", "bits")).alias("of"),
+            F.min("twin").alias("t1"),
+            F.max("twin").alias("t2"),
+        )
     )
     if not nodes.filter("t1 != t2").isEmpty():
         raise ValueError("two different shingle sets have the same 64-bit hash")
 
     members = texts.mapInArrow(tiles, "tile long, node long")
-    leaders = members.groupBy("tile").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = leaders.filter("leader != last").drop("last")
+    # Tiles of one group take one of a few leaders, so that a copy far from one may be close to another.
+    rank = F.xxhash64("node", F.pmod("tile", F.lit(LEADERS)))
+    leaders = members.groupBy("tile").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.min_by("node", rank).alias("leader")
+    )
+    leaders = leaders.filter("first != last").select("tile", "leader")
     shared = work.keep(members.join(leaders, "tile").distinct())
 
+    def end(table: DataFrame, side: str, column: str) -> DataFrame:
+        return table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes that are linked."""
-        if pairs.isEmpty():
-            return pairs
+        """The pairs (a, b) of nodes that are linked, of pairs whose signatures allow it."""
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = nodes.join(ends, "node").select("node", "n", "first_id")
+        wanted = nodes.join(ends, "node").select("node", "first_id", "of.n")
         read = texts.join(wanted, texts["doc_id"] == wanted["first_id"], "left_semi")
-        read = read.mapInArrow(features, "node long, bits array<long>, shingles array<long>").dropDuplicates(["node"])
-        known = work.keep(wanted.drop("first_id").join(read, "node"))
-
-        def end(side: str, *columns: str) -> DataFrame:
-            return known.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-
-        def enough(overlap):
-            return 100 * overlap >= percent * (F.col("n_a") + F.col("n_b") - overlap)
-
-        def only(x: str, y: str):
-            extra = F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j))))
-            return F.aggregate(extra, F.lit(0), lambda s, i: s + i)
-
-        width = F.least(F.size("bits_a"), F.size("bits_b"))
-        close = pairs.join(end("a", "n", "bits"), "a").join(end("b", "n", "bits"), "b")
-        close = close.filter(enough(F.least("n_a", "n_b")))
-        close = close.withColumns({"bits_a": _fold(F.col("bits_a"), width), "bits_b": _fold(F.col("bits_b"), width)})
-        bound = F.least(F.col("n_a") - only("bits_a", "bits_b"), F.col("n_b") - only("bits_b", "bits_a"))
-        close = work.keep(close.filter(enough(bound)).select("a", "b", "n_a", "n_b"))
-        exact = close.join(end("a", "shingles"), "a").join(end("b", "shingles"), "b")
-        return work.keep(exact.filter(enough(F.size(F.array_intersect("shingles_a", "shingles_b")))).select("a", "b"))
-
-    led = shared.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    led = work.keep(led.distinct())
+        read = read.mapInArrow(features, "node long, shingles array<long>").dropDuplicates(["node"])
+        known = work.keep(read.join(ends, "node"))
+        exact = pairs.join(end(known, "a", "shingles"), "a").join(end(known, "b", "shingles"), "b")
+        overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        return work.keep(
+            exact.filter(_enough(overlap, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
+        )
+
+    led = shared.filter("node != leader").select(
+        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")
+    ).distinct()
+    led = led.join(end(nodes, "a", "of"), "a").join(end(nodes, "b", "of"), "b")
+    led = work.keep(led.filter(_may_link("of_a", "of_b", percent)).select("a", "b"))
     links = verified(led)
     groups = connected_components(links, "a", "b")
     placed = work.keep(
         shared.join(groups, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
     )
     mixed = placed.groupBy("tile").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 != c2")
-    mixed = work.keep(placed.join(mixed.select("tile"), "tile").join(nodes.select("node", "n"), "node"))
+    mixed = work.keep(placed.join(mixed.select("tile"), "tile").join(nodes.select("node", "of"), "node"))
     a, b = mixed.alias("a"), mixed.alias("b")
     apart = (F.col("a.tile") == F.col("b.tile")) & (F.col("a.component") < F.col("b.component"))
-    near = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
     low, high = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    rest = a.join(b, apart & near).select(low, high).distinct().join(led, ["a", "b"], "left_anti")
-    more = verified(work.keep(rest))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), "a", "b")
+    rest = a.join(b, apart & _may_link("a.of", "b.of", percent)).select(low, high).distinct()
+    rest = work.keep(rest.join(led, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        groups = connected_components(links.union(verified(rest)), "a", "b")
 
     smallest = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("group"))
     first = smallest.groupBy("group").agg(F.min("first_id").alias("component_id"))
