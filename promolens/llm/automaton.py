@@ -107,11 +107,15 @@ class Automaton:
                     self.next[a][symbol] = self.next[b][symbol]
 
     def log_likelihood(self, text: str) -> float:
-        """Mean over the symbols and the end of ``text``; unseen steps are unlikely, not impossible."""
+        """Mean over the symbols and the end of ``text``.
+
+        Unseen steps are unlikely, not impossible. Steps seen once count as unseen, so
+        that a single odd example does not vouch for itself.
+        """
         state, total = 0, 0.0
         reduced = symbols(text)
         for symbol in reduced:
-            total += math.log((self.uses[state].get(symbol, 0) + 0.01) / (self.seen[state] + 1))
+            total += math.log((max(0, self.uses[state].get(symbol, 0) - 1) + 0.01) / (self.seen[state] + 1))
             state = self.next[state].get(symbol, 0)
-        total += math.log((self.ends[state] + 0.01) / (self.seen[state] + 1))
+        total += math.log((max(0, self.ends[state] - 1) + 0.01) / (self.seen[state] + 1))
         return total / (len(reduced) + 1)

@@ -105,10 +105,10 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     known = pages.select("url").union(groups.select("url")).filter("url is not null").distinct()
     ruled = work.keep(matching_rules(known, rules))
     verdicts = groups.join(ruled, "url").groupBy("component").agg(F.min("verdict").alias("group_verdict"))
+    grouped = groups.join(verdicts, "component").select("url", "group_verdict")
     decided = work.finish(
         known.join(ruled, "url", "left")
-        .join(groups, "url", "left")
-        .join(verdicts, "component", "left")
+        .join(grouped, "url", "left")
         # "allow" sorts before "block", so the smallest verdict of a group gives allow rules precedence.
         .select(F.col("url").alias("known"), "rule", F.coalesce("verdict", "group_verdict").alias("decision"))
     )
