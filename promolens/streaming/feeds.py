@@ -70,17 +70,21 @@ def on_time(late_days: int) -> Column:
     return F.datediff(loaded, F.col("sale_date")) <= late_days
 
 
-def run_store_day_sales(feed: DataFrame, out: str, checkpoint: str, late_days: int = 30) -> StreamingQuery:
+def run_store_day_sales(
+    feed: DataFrame, out: str, checkpoint: str, late_days: int = 30, too_late: bool = False
+) -> StreamingQuery:
     """Process every feed file available now and record its sales per store and day.
 
     Lines loaded more than ``late_days`` after their sale day are ignored; exact
     re-sent lines count once; returns (negative lines) count with their sign. Each
     micro-batch records its new lines, then their sums; ``store_day_totals`` adds up
-    the sums of all batches.
+    the sums of all batches. With ``too_late``, the ignored lines are recorded
+    instead, to audit the rule.
     """
+    wanted = ~on_time(late_days) if too_late else on_time(late_days)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        lines = new_rows(batch.where(on_time(late_days)), f"{out}/lines", batch_id, "sale_date")
+        lines = new_rows(batch.where(wanted), f"{out}/lines", batch_id, "sale_date")
         _record(lines, f"{out}/lines", batch_id, "sale_date")
         written = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/lines/batch_id={batch_id}")
         sums = written.groupBy("store_id", "sale_date").agg(

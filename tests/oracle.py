@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = [
     "ticket_lines",
+    "backlog_lines",
     "loyalty_moves",
     "promotions",
     "stock_days",
