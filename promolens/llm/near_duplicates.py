@@ -16,7 +16,9 @@ shingle arrays.
 Tiles may hold thousands of near copies, so pairs are not written out. First each
 document is compared with one leader per tile. Tiles whose members are then all
 connected have nothing more to find; in the others, members of different components
-are compared pair by pair. Documents with equal shingle sets are one node throughout.
+are compared pair by pair, large tiles in blocks. Near copies share many tiles, so each
+node knows its largest ones, and a pair counts in the first of them that both name.
+Documents with equal shingle sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ from promolens.sources.files import Workspace
 TRIES = 32
 SIGNATURE_WORDS = 16
 LEADERS = 4
+# Members of a tile that are compared at once, on average.
+BLOCK_NODES = 1024
+# Largest tiles that each node names.
+NAMED_TILES = 8
 
 
 class Tiling:
@@ -120,6 +126,71 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return _enough(F.least(a["n"], b["n"]), a["n"], b["n"], percent) & _enough(most, a["n"], b["n"], percent)
 
 
+def _pairs_of_tile(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of different components in one block of a tile whose signatures allow a link."""
+    n, bits, component, block, named = (rows[c] for c in ("n", "bits", "component", "block", "named"))
+    unmarked = n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    step = max(1, (1 << 16) // len(n))
+    for low in range(0, len(n), step):
+        part = slice(low, low + step)
+        shared = np.bitwise_count(bits[part, None] & bits[None]).sum(axis=2, dtype=np.int64)
+        most = np.minimum(unmarked[part, None], unmarked[None]) + shared
+        fits = 100 * most >= percent * (n[part, None] + n[None] - most)
+        fits &= component[part, None] < component[None]
+        if rows["low"][0] != rows["high"][0]:
+            fits &= block[part, None] != block[None]
+        a, b = np.nonzero(fits)
+        a += low
+        both = (named[a][:, :, None] == named[b][:, None, :]).any(axis=2)
+        first = named[a, both.argmax(axis=1)]
+        here = ~both.any(axis=1) | (first == rows["tile"][0])
+        yield rows["node"][a[here]], rows["node"][b[here]]
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that share a tile and may be linked.
+
+    ``members`` has ``tile``, its ``size``, ``node``, ``component``, ``n``, ``bits`` and
+    ``named``. Tiles are cut into blocks of bounded size, and each pair of blocks is
+    compared by itself.
+    """
+    keys = ["tile", "low", "high"]
+    blocks = F.floor(F.col("size") / BLOCK_NODES) + 1
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select(
+        "tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "node", "component", "n", "bits", "named",
+    )
+
+    def found(rows: dict[str, np.ndarray], ends: np.ndarray) -> pa.RecordBatch:
+        pairs = [(np.zeros(0, dtype=np.int64),) * 2]
+        for low, high in zip(ends[:-1], ends[1:]):
+            pairs += _pairs_of_tile({c: x[low:high] for c, x in rows.items()}, percent)
+        a, b = map(np.concatenate, zip(*pairs))
+        return pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}  # the last block so far, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = {}
+            for name, column in zip(batch.schema.names, batch.columns):
+                nested = pa.types.is_list(column.type)
+                rows[name] = column.flatten().to_numpy().reshape(len(column), -1) if nested else column.to_numpy()
+            if held:
+                rows = {c: np.concatenate([held[c], x]) for c, x in rows.items()}
+            new = np.any([rows[c][1:] != rows[c][:-1] for c in keys], axis=0)
+            ends = np.r_[0, np.flatnonzero(new) + 1]
+            yield found(rows, ends)
+            held = {c: x[ends[-1] :] for c, x in rows.items()}
+        if held:
+            yield found(held, np.array([0, len(held["tile"])]))
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents connected by links of Jaccard ``similarity`` or more.
 
@@ -207,12 +278,19 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     placed = work.keep(
         shared.join(groups, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
     )
-    mixed = placed.groupBy("tile").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 != c2")
-    mixed = work.keep(placed.join(mixed.select("tile"), "tile").join(nodes.select("node", "of"), "node"))
-    a, b = mixed.alias("a"), mixed.alias("b")
-    apart = (F.col("a.tile") == F.col("b.tile")) & (F.col("a.component") < F.col("b.component"))
-    low, high = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    rest = a.join(b, apart & _may_link("a.of", "b.of", percent)).select(low, high).distinct()
+    sizes = placed.groupBy("tile").agg(
+        F.min("component").alias("c1"), F.max("component").alias("c2"), F.count("*").alias("size")
+    )
+    mixed = work.keep(placed.join(sizes.filter("c1 != c2").select("tile", "size"), "tile"))
+    largest = F.sort_array(F.collect_list(F.struct((-F.col("size")).alias("order"), "tile")))
+    named = mixed.groupBy("node").agg(largest.alias("tiles"))
+    # Fewer tiles than that: the last one is named again.
+    places = F.sequence(F.lit(0), F.lit(NAMED_TILES - 1))
+    named = named.select(
+        "node", F.transform(places, lambda i: F.col("tiles.tile")[F.least(i, F.size("tiles") - 1)]).alias("named")
+    )
+    named = named.join(nodes.select("node", "of.n", "of.bits"), "node")
+    rest = _open_pairs(mixed.join(named, "node"), percent)
     rest = work.keep(rest.join(led, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         groups = connected_components(links.union(verified(rest)), "a", "b")

@@ -145,8 +145,9 @@ def test_lowercase_is_ascii_and_short_texts_are_one_shingle():
     assert len(shingles(hashes[:2], 5)) == 1 and len(shingles(hashes[:0], 5)) == 0
 
 
-@pytest.mark.parametrize("words,similarity", [(3, 0.9), (5, 0.8)])
-def test_components_match_brute_force(make_docs, words, similarity):
+@pytest.mark.parametrize("words,similarity,block", [(3, 0.9, 1024), (5, 0.8, 2)])
+def test_components_match_brute_force(make_docs, monkeypatch, words, similarity, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
     rows = [(100, None, None), (101, "", None), (102, "Only two", None), (103, "only TWO", None), (104, "  ", None)]
     for group in range(12):
         base = prose(RND.choice([8, 12, 25, 60, 200])).split()
