@@ -129,6 +129,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def _pairs_of_tile(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Nodes of different components in one block of a tile whose signatures allow a link."""
     n, bits, component, block, named = (rows[c] for c in ("n", "bits", "component", "block", "named"))
+    bits = bits.view(np.uint64)  # of a negative number, bitwise_count counts the bits of its absolute value
     unmarked = n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     step = max(1, (1 << 16) // len(n))
     for low in range(0, len(n), step):

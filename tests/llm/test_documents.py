@@ -171,6 +171,32 @@ def test_components_match_brute_force(make_docs, monkeypatch, words, similarity,
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_signatures_reject_no_linked_pair(percent):
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in range(50, 401, 10):
+        pool = rng.integers(0, 2**64, 2 * n, dtype=np.uint64)
+        # Of two sets of n with this many other shingles, the similarity is just high enough.
+        other = n * (100 - percent) // (100 + percent)
+        pool[other] = 63  # both sets have it, and it sets the top bit of a word
+        sets += [np.sort(pool[:n]), np.sort(pool[other : n + other])]
+    bits = np.array([near_duplicates.signature(x) for x in sets])
+    assert (bits < 0).any(axis=1).all()
+    node = np.arange(len(sets))
+    rows = {"node": node, "component": node, "n": np.array([len(x) for x in sets]), "bits": bits}
+    rows |= {c: np.zeros(len(sets), dtype=np.int64) for c in ("tile", "low", "high", "block")}
+    rows["named"] = np.zeros((len(sets), 1), dtype=np.int64)
+    found = {(a, b) for part in near_duplicates._pairs_of_tile(rows, percent) for a, b in zip(*map(np.ndarray.tolist, part))}
+    linked = set()
+    for a in range(len(sets)):
+        for b in range(a + 1, len(sets)):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                linked.add((a, b))
+    assert len(linked) == len(sets) // 2 and linked <= found
+
+
 def test_bins_hold_no_conflicts_and_pieces_restore_the_texts(make_docs):
     copy = prose(40)
     rows = [(i, prose(RND.randint(1, 260)), RND.choice(["a", "b", None])) for i in range(80)]
