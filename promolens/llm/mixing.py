@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.llm.text import word_count
@@ -73,6 +73,11 @@ def shard_quota(quotas: np.ndarray, n_shards: int, shard: int, seed: int) -> tup
     return first, count
 
 
+def _identity(docs: DataFrame) -> Column:
+    """The ``doc_id`` of each document; one without goes by its text and source."""
+    return F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], docs["source"]).cast(docs.schema["doc_id"].dataType))
+
+
 def mixing_plan(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -97,7 +102,7 @@ def mixing_plan(
             "doc_id",
             "source",
             word_count(docs["text"]).alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("place"),
+            F.xxhash64(F.lit(seed), _identity(docs)).alias("place"),
         )
     )
     sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
@@ -162,12 +167,13 @@ def mix_sources(docs: DataFrame, seed: int = 17, **recipe) -> DataFrame:
     shard by shard, in random order within a shard.
 
     Takes the parameters of :func:`mixing_plan`. Rows that repeat a ``doc_id``
-    share the plan of the one taken most often.
+    share the plan of the one taken most often; so do rows without a ``doc_id`` that
+    have the same text and source.
     """
-    plan = mixing_plan(docs, seed=seed, **recipe).filter(F.size("shards") > 0)
+    plan = mixing_plan(docs.withColumn("doc_id", _identity(docs)), seed=seed, **recipe).filter(F.size("shards") > 0)
     plan = plan.groupBy("doc_id").agg(F.max_by("shards", F.struct(F.size("shards"), "shards")).alias("shards"))
     copies = plan.select(F.col("doc_id").alias("id"), F.posexplode("shards").alias("copy", "shard"))
-    rows = docs.select(docs["doc_id"].alias("row_id"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(_identity(docs).alias("row_id"), F.struct(*docs.columns).alias("row"))
     mixed = rows.join(copies, F.col("row_id") == F.col("id"))
     mixed = mixed.select("row", "shard", F.xxhash64(F.lit(seed), "shard", "id", "copy").alias("order"))
     return mixed.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")

@@ -109,6 +109,15 @@ def test_mix_takes_the_target_words_and_reruns_agree(make_docs):
     assert mixing.mix_sources(make_docs([])).count() == 0
 
 
+def test_mix_keeps_documents_without_an_id(make_docs):
+    rows = [(None if i % 4 == 0 else i, prose(20), "a") for i in range(40)]
+    plan = mixing.mixing_plan(make_docs(rows), shard_words=200).collect()
+    mixed = mixing.mix_sources(make_docs(rows), shard_words=200).collect()
+    for missing in (True, False):
+        taken = sum(len(r.shards) for r in plan if (r.doc_id is None) == missing)
+        assert sum((r.doc_id is None) == missing for r in mixed) == taken > 0
+
+
 def test_quality_measures_match_brute_force(make_docs):
     passage = prose(9)
     good = f"{prose(30)}.\n{prose(25)}."
