@@ -72,12 +72,14 @@ def cut(text: str | None, capacity: int) -> list[tuple[str, int]]:
     return [(text[a:b], min(capacity, n_words - i * capacity)) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
-def pack(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, cluster: str | None = None) -> DataFrame:
     """One row per piece of a document, with the ``bin`` (training sequence) it is packed in.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns ``bin``, ``place``
     (order within the bin), ``doc_id``, ``piece`` (from 0), ``n_words``, ``source``
-    and ``text``. A duplicate cluster holds texts with the same words, ignoring the
+    and ``text``. A duplicate cluster holds the documents with the same value in the
+    column ``cluster``, such as the ``component_id`` of near duplicates. Without that
+    column, or where it is null, it holds texts with the same words, ignoring the
     case of A-Z. Documents without words have one piece and a null bin. Rows that
     repeat a document are packed each, in different bins. A null source is a
     source of its own.
@@ -102,8 +104,9 @@ def pack(docs: DataFrame, capacity: int = 2048, source_share: float = 0.5) -> Da
         return part[["bin", "place", "doc_id", "piece", "n_words", "source", "text"]]
 
     chars = docs.agg(F.sum(F.length(docs["text"]))).first()[0] or 0
-    cut_up = docs.select("doc_id", "source", pieces(docs["text"]).alias("p"))
-    cut_up = cut_up.select("doc_id", "source", "p.cluster", F.posexplode(F.arrays_zip("p.pieces", "p.sizes")).alias("piece", "of"))
+    given = F.when(docs[cluster].isNotNull(), F.xxhash64(docs[cluster])) if cluster else F.lit(None).cast("long")
+    cut_up = docs.select("doc_id", "source", given.alias("given"), pieces(docs["text"]).alias("p"))
+    cut_up = cut_up.select("doc_id", "source", F.coalesce("given", "p.cluster").alias("cluster"), F.posexplode(F.arrays_zip("p.pieces", "p.sizes")).alias("piece", "of"))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(chars // SHARD_CHARS + 1)).alias("shard")
     rows = cut_up.select("doc_id", "source", "cluster", "piece", F.col("of.sizes").alias("n_words"), F.col("of.pieces").alias("text"), shard)
     return rows.groupBy("shard").applyInPandas(

@@ -219,6 +219,16 @@ def test_bins_hold_no_conflicts_and_pieces_restore_the_texts(make_docs):
     assert packing.pack(make_docs([])).count() == 0
 
 
+def test_bins_keep_given_clusters_apart(make_docs):
+    near = prose(20)
+    docs = make_docs([(i, f"{near} {i}", str(i)) for i in range(12)] + [(20 + i, near, str(i)) for i in range(3)])
+    docs = docs.selectExpr("*", "if(doc_id < 20, doc_id % 2, null) as component_id")
+    packed = packing.pack(docs, capacity=100, cluster="component_id").toPandas().dropna(subset="bin")
+    assert len(packed) == 15
+    for _, held in packed.groupby("bin"):
+        assert not held.doc_id.where(held.doc_id < 20, 20).map(lambda i: i if i == 20 else i % 2).duplicated().any()
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     # Two bins are open with 3 and 4 free; the tightest holds the same cluster, so the next one is taken.
     assert packing.best_fit([7, 6, 3], [0, 1, 2], [0, 1, 0], 10, 1.0) == [0, 1, 1]
