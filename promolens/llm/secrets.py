@@ -2,10 +2,11 @@
 
 Patterns find assignments to telling names, access keys and long hex strings. These
 finds are labelled examples. From a bounded sample of each kind an automaton of its
-format is inferred (``automaton``), and one more from ordinary long strings. Every
-long string of the corpus that no pattern covers is then scored: it is reported when
-some kind explains its format better than the ordinary automaton does, by at least
-half of what it does for nearly all examples.
+format is inferred (``automaton``), and two more from ordinary strings, with digits
+and without, so that the many words do not hide what numbers look like. Every string
+of 8 characters or more that no pattern covers is then scored: it is reported when
+some kind explains its format better than both ordinary automata do, by at least half
+of what it does for nearly all examples.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.automaton import Automaton
@@ -26,8 +27,7 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
-CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{16,}")
-HAS_DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{8,}")
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
@@ -43,23 +43,29 @@ def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def candidates(text: str, known: list[tuple[int, int, str, str]]) -> list[tuple[int, str]]:
-    """Start and text of long strings with a digit that no known secret touches."""
-    found = [(m.start(), m[0]) for m in CANDIDATE.finditer(text) if HAS_DIGIT.search(m[0])]
-    return [(at, s) for at, s in found if not any(a < at + len(s) and at < b for a, b, _, _ in known)]
+    """Start and text of the strings that no known secret (given in order) touches."""
+    found, passed, covered = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while passed < len(known) and known[passed][0] < m.end():
+            covered = max(covered, known[passed][1])
+            passed += 1
+        if covered <= m.start():
+            found.append((m.start(), m[0]))
+    return found
 
 
 class FormatModel:
     """Automata of credential formats against ordinary strings."""
 
-    def __init__(self, examples: dict[str, list[str]], ordinary: list[str]) -> None:
+    def __init__(self, examples: dict[str, list[str]], ordinary: list[list[str]]) -> None:
         self.kinds = [Automaton(texts) for texts in examples.values() if texts]
-        self.ordinary = Automaton(ordinary)
+        self.ordinary = [Automaton(texts) for texts in ordinary if texts] or [Automaton([])]
         scores = sorted(self.score(text) for texts in examples.values() for text in texts)
         self.least = max(0.1, scores[len(scores) // 20] / 2) if scores else float("inf")
 
     def score(self, text: str) -> float:
         best = max((a.log_likelihood(text) for a in self.kinds), default=float("-inf"))
-        return best - self.ordinary.log_likelihood(text)
+        return best - max(a.log_likelihood(text) for a in self.ordinary)
 
     def accepts(self, text: str) -> bool:
         return bool(self.kinds) and self.score(text) >= self.least
@@ -68,7 +74,7 @@ class FormatModel:
 def scan(docs: DataFrame, sample: int = 1000) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` exclusive, in characters) of every document.
 
-    ``sample`` bounds the examples of each kind, and the ordinary strings, that
+    ``sample`` bounds the examples of each kind, and of ordinary strings, that
     the automata learn from; they are picked by hash from all finds. Without any
     example nothing is added to the pattern finds. A null text is empty. Repeated
     rows are returned each.
@@ -96,12 +102,19 @@ def scan(docs: DataFrame, sample: int = 1000) -> DataFrame:
 
     strings = found.select(F.explode(F.concat("known", "other")).alias("s")).select("s.kind", "s.secret").distinct()
 
-    def examples(kind: str) -> list[str]:
-        rows = strings.filter(F.col("kind") == kind).orderBy(F.xxhash64("secret"), "secret").limit(sample).collect()
+    def examples(kind: str, which: Column = F.lit(True)) -> list[str]:
+        rows = strings.filter((F.col("kind") == kind) & which).orderBy(F.xxhash64("secret"), "secret").limit(sample).collect()
         return [r["secret"] for r in rows]
 
-    model = FormatModel({kind: examples(kind) for kind in KINDS[:3]}, examples("format"))
-    accepted = F.pandas_udf(lambda texts: texts.map(lambda own: [model.accepts(t) for t in own]), "array<boolean>")
+    has_digit = F.col("secret").rlike("[0-9]")
+    ordinary = [examples("format", has_digit), examples("format", ~has_digit)]
+    model = FormatModel({kind: examples(kind) for kind in KINDS[:3]}, ordinary)
+
+    @F.pandas_udf("array<boolean>")
+    def accepted(texts: pd.Series) -> pd.Series:
+        verdicts = {t: model.accepts(t) for t in set().union(*texts)}
+        return texts.map(lambda own: [verdicts[t] for t in own])
+
     hits = F.zip_with("other", "accepted", lambda s, ok: F.when(ok, s))
     spans = F.concat("known", F.array_compact(hits))
     spans = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

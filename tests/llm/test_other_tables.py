@@ -85,6 +85,17 @@ def test_scan_finds_known_and_similar_secrets(spark):
     assert all(got[i].spans == "" for i in (100, 130, 201, 202, 203))
 
 
+def test_scan_scores_short_secrets_and_secrets_without_digits(spark):
+    # All passwords are made up.
+    upper = lambda n: "".join(RND.choice("BCDFGHJKLMNPQRSTVWXZ") for _ in range(n))
+    words = ["".join(RND.choice(["ba", "ne", "ti", "lo", "ru"]) for _ in range(5)) for _ in range(400)]
+    rows = [(i, f"password={upper(12)} {' '.join(words[i * 4 : i * 4 + 4])} call 555-{RND.randrange(1000, 9999)}") for i in range(100)]
+    rows += [(200, f"see {upper(12)} here"), (201, f"see {upper(24)} here")]
+    got = {r.doc_id: r.spans for r in secrets.span_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[200], got[201]) == ("format:4:16", "format:4:28")
+    assert all(got[i] == "assign:0:21" for i in range(100))
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     tree = [("t", "a", None, 1.0), ("t", "b", "a", 5.0), ("t", "c", "a", 2.0), ("t", "d", "c", 4.0), ("t", "e", "d", None)]
     tree += [("u", "a", "gone", 0.0), ("v", "x", "y", 1.0), ("v", "y", "x", 1.0)]
