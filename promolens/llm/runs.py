@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm import line_dedup, mixing, near_duplicates, packing, quality, secrets, toxicity, url_blocks, vector_search
+from promolens.llm import line_dedup, mixing, near_duplicates, packing, quality, secrets, toxicity, url_blocks
+from promolens.llm import token_packing, vector_codes, vector_search, whitening
 
 URL_RULES = """
     values ('com/', 'allow'), ('example.com/en/', 'block'), ('www.example.com/en/', 'allow'),
@@ -65,3 +69,30 @@ def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
     labels = _table(spark, path, "labels").filter(~held_out)
     scores = toxicity.score_toxicity(_table(spark, path, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The four leading whitened components of every vector."""
+    return whitening.whiten(_table(spark, path, "embeddings"))
+
+
+def token_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """Which sequence of 4,096 tokens each piece of every document is packed in, with a checksum of its tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_packing.pack_tokens(_table(spark, path, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def vector_codes_report(spark: SparkSession, path: str) -> DataFrame:
+    """Compressed vectors as hex codes, with their errors, also summed by label."""
+    coded, codebooks = vector_codes.compress(_table(spark, path, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    entries = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
