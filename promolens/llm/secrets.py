@@ -16,11 +16,12 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.automaton import Automaton
-from promolens.sources.files import Workspace
+from promolens.llm.automaton import Automaton, symbols
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -28,6 +29,12 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{8,}")
+DIGIT = re.compile("[0-9]")
+SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+# Tasks that each choose examples of a kind first.
+SPREAD = 64
+# Verdicts on formats that a task remembers.
+REMEMBERED = 1 << 18
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
@@ -71,54 +78,72 @@ class FormatModel:
         return bool(self.kinds) and self.score(text) >= self.least
 
 
-def scan(docs: DataFrame, sample: int = 1000) -> DataFrame:
-    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` exclusive, in characters) of every document.
+def _examples(docs: DataFrame, sample: int) -> dict[str, list[str]]:
+    """For each kind, the character classes of at most ``sample`` different strings, picked by hash.
 
-    ``sample`` bounds the examples of each kind, and of ordinary strings, that
-    the automata learn from; they are picked by hash from all finds. Without any
-    example nothing is added to the pattern finds. A null text is empty. Repeated
-    rows are returned each.
+    Known secrets come from all documents, ordinary strings (with digits or without) from
+    about ``sample`` documents. Secrets never leave the task that finds them, and their
+    hashes are not written to any table.
     """
-    work = Workspace(docs.sparkSession, "secrets")
+    every = max(1, docs.count() // sample)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            rows = set()
+            for text, is_sampled in zip(batch["text"], batch["is_sampled"]):
                 known = known_secrets(text or "")
-                other = candidates(text or "", known)
-                rows.append(
-                    (
-                        doc_id,
-                        [{"kind": k, "start": a, "end": b, "secret": s} for a, b, k, s in known],
-                        [{"kind": "format", "start": a, "end": a + len(s), "secret": s} for a, s in other],
-                    )
-                )
-            yield pd.DataFrame(rows, columns=["doc_id", "known", "other"])
-
-    span = "array<struct<kind string, start int, end int, secret string>>"
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    found = work.keep(texts.mapInPandas(find, f"doc_id long, known {span}, other {span}"))
+                rows.update((kind, secret) for _, _, kind, secret in known)
+                if is_sampled:
+                    rows.update(("digits" if DIGIT.search(s) else "letters", s) for _, s in candidates(text or "", known))
+            found = [(kind, xxhash.xxh3_64_intdigest(s) - 2**63, symbols(s)) for kind, s in rows]
+            yield pd.DataFrame(found, columns=["kind", "place", "classes"])
+
+    is_sampled = F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0
+    strings = docs.select("text", is_sampled.alias("is_sampled")).mapInPandas(find, "kind string, place long, classes string")
+    picked = strings.distinct()
+    for keys in (["kind", F.pmod("place", F.lit(SPREAD))], ["kind"]):  # many tasks choose before one does
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place", "classes"))
+        picked = picked.withColumn("rank", rank).filter(F.col("rank") <= sample)
+    examples: dict[str, list[str]] = {kind: [] for kind in (*KINDS[:3], "digits", "letters")}
+    for row in sorted(picked.collect(), key=lambda r: (r["kind"], r["rank"])):
+        examples[row["kind"]].append(row["classes"])
+    return examples
 
-    strings = found.select(F.explode(F.concat("known", "other")).alias("s")).select("s.kind", "s.secret").distinct()
 
-    def examples(kind: str, which: Column = F.lit(True)) -> list[str]:
-        rows = strings.filter((F.col("kind") == kind) & which).orderBy(F.xxhash64("secret"), "secret").limit(sample).collect()
-        return [r["secret"] for r in rows]
+def scan(docs: DataFrame, sample: int = 1000) -> DataFrame:
+    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` exclusive, in characters) of every document.
 
-    has_digit = F.col("secret").rlike("[0-9]")
-    ordinary = [examples("format", has_digit), examples("format", ~has_digit)]
-    model = FormatModel({kind: examples(kind) for kind in KINDS[:3]}, ordinary)
+    ``sample`` bounds the examples of each kind, and of ordinary strings, that
+    the automata learn from; they are picked by hash. Without any example nothing is
+    added to the pattern finds. A null text is empty. Repeated rows are returned each.
+    Only places of secrets are written or returned, never their text.
+    """
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    examples = _examples(texts, sample)
+    ordinary = [examples.pop("digits"), examples.pop("letters")]
+    model = FormatModel(examples, ordinary)
 
-    @F.pandas_udf("array<boolean>")
-    def accepted(texts: pd.Series) -> pd.Series:
-        verdicts = {t: model.accepts(t) for t in set().union(*texts)}
-        return texts.map(lambda own: [verdicts[t] for t in own])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        verdicts: dict[str, bool] = {}
 
-    hits = F.zip_with("other", "accepted", lambda s, ok: F.when(ok, s))
-    spans = F.concat("known", F.array_compact(hits))
-    spans = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.withColumn("accepted", accepted(F.col("other.secret"))).select("doc_id", spans.alias("spans"))
+        def is_secret(text: str) -> bool:
+            classes = symbols(text)
+            if classes not in verdicts:
+                if len(verdicts) >= REMEMBERED:
+                    verdicts.clear()
+                verdicts[classes] = model.accepts(classes)
+            return verdicts[classes]
+
+        for batch in batches:
+            spans = []
+            for text in batch.column("text"):
+                known = known_secrets(text.as_py() or "")
+                other = candidates(text.as_py() or "", known)
+                found = [(a, b, kind) for a, b, kind, _ in known] + [(a, a + len(s), "format") for a, s in other if is_secret(s)]
+                spans.append([{"kind": kind, "start": a, "end": b} for a, b, kind in found])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, SPANS)], ["doc_id", "spans"])
+
+    return texts.mapInArrow(score, "doc_id long, spans array<struct<kind string, start int, end int>>")
 
 
 def span_digest(docs: DataFrame, **limits) -> DataFrame:
