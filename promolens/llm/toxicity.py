@@ -96,21 +96,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, see
     """``doc_id`` and ``score`` (0 to 1) for every document.
 
     ``labels`` (``doc_id``, ``toxic``) marks examples; at most ``sample`` of them,
-    picked by hash, are learned from. Null labels are left out. If the examples
-    are all alike, or there are none, every score is their mean (0 without any).
+    picked by hash, are learned from. Null labels are left out. A quarter of them only
+    calibrates the scores. If either part lacks toxic or other examples, every score is the
+    mean of all examples (0 without any).
     Only texts enter a score; null and empty texts are scored like others.
     """
     work = Workspace(docs.sparkSession, "toxicity")
     marked = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     marked = marked.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "toxic").limit(sample)
-    examples = work.keep(docs.select("doc_id", "text").join(marked, "doc_id"))
-    rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    if rate in (0.0, 1.0):
-        return docs.select("doc_id", F.lit(float(rate)).alias("score"))
+    part = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(4)).alias("part")
+    # There are at most ``sample`` marked rows, so that no text has to move for them.
+    examples = work.keep(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("*", part))
+    if examples.select(F.col("part") > 0, "toxic").distinct().count() < 4:
+        mean = examples.agg(F.avg("toxic")).first()[0] or 0.0
+        return docs.select("doc_id", F.lit(mean).alias("score"))
 
     learned = typical_words(examples)
-    part = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(4)).alias("part")
-    table = examples.select(F.col("toxic").cast("double").alias("label"), part, features(F.col("text"), learned).alias("x"))
+    table = examples.select(F.col("toxic").cast("double").alias("label"), "part", features(F.col("text"), learned).alias("x"))
     table = work.keep(table.coalesce(4)).select("label", "part", array_to_vector("x").alias("features"))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.2, seed=seed).fit(table.filter("part > 0"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from promolens.llm import chat, secrets, toxicity, url_blocks, vector_search
 from promolens.llm.automaton import Automaton
@@ -85,6 +87,15 @@ def test_scan_finds_known_and_similar_secrets(spark):
     assert all(got[i].spans == "" for i in (100, 130, 201, 202, 203))
 
 
+def test_scan_leaves_no_secret_in_the_shared_folder(spark):
+    token = "Zq8" * 12  # made up
+    rows = [(i, f"token={token}{i}") for i in range(30)]
+    secrets.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    shared = pathlib.Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    for file in shared.rglob("*.parquet"):
+        assert token not in str(pq.read_table(file).to_pylist())
+
+
 def test_scan_scores_short_secrets_and_secrets_without_digits(spark):
     # All passwords are made up.
     upper = lambda n: "".join(RND.choice("BCDFGHJKLMNPQRSTVWXZ") for _ in range(n))
@@ -137,3 +148,5 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(right) / len(right) > 0.95
     none = toxicity.score_toxicity(table.select("doc_id", "text"), table.limit(0).select("doc_id", "toxic"))
     assert {r.score for r in none.collect()} == {0.0}
+    few = toxicity.score_toxicity(table.select("doc_id", "text"), table.filter("doc_id in (0, 1, 2)").select("doc_id", "toxic"))
+    assert {round(r.score, 6) for r in few.collect()} == {0.333333}
