@@ -8,7 +8,8 @@ arrays; neither line texts nor documents are joined on lines.
 
 A line that appears in a large share of all documents would crowd one shard. Lines
 above one ``HOT_SHARE``-th of all line occurrences can number ``HOT_SHARE`` at
-most, so they get an index of their own that travels to every task.
+most, so they get an index of their own that travels to every task. So do lines above
+``LARGEST_GROUP``, however many lines there are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from promolens.llm.line_index import LineIndex
 from promolens.sources.files import Workspace
 
 HOT_SHARE = 2000
+LARGEST_GROUP = 5_000_000
 # Line hashes that one shard's task holds, on average.
 SHARD_LINES = 500_000
 COUNTS = ("n_lines", "n_dropped")
@@ -82,7 +84,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
         .filter(F.col("count") >= min_docs)
     )
     n_lines = lines.count()
-    hot_count = max(min_docs, n_lines // HOT_SHARE + 1)
+    hot_count = max(min_docs, min(LARGEST_GROUP, n_lines // HOT_SHARE + 1))
     frequent = repeated.filter(F.col("count") >= hot_count).toPandas().astype(np.int64)
     hot = LineIndex(*(frequent[c].to_numpy() for c in ("high", "low", "count", "keeper")))
     n_shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_lines // SHARD_LINES)
@@ -122,6 +124,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     rows = docs.select(doc_id.alias("row_id"), docs["text"].alias("before"), F.struct(*docs.columns).alias("row"))
-    after = rows.join(drops, F.col("row_id") == F.col("doc_id"), "left").select("row", rewrite("before", "gone").alias("after"))
+    # The same join at every size, so that what it costs on a small table tells what it will on a large one.
+    after = rows.join(drops.hint("merge"), F.col("row_id") == F.col("doc_id"), "left").select("row", rewrite("before", "gone").alias("after"))
     carried = [F.col(f"row.`{c}`") if c != "text" else F.col("after.text") for c in docs.columns if c not in COUNTS]
     return after.select(*carried, *[F.col(f"after.{c}") for c in COUNTS])

@@ -174,6 +174,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, **recipe) -> DataFrame:
     plan = plan.groupBy("doc_id").agg(F.max_by("shards", F.struct(F.size("shards"), "shards")).alias("shards"))
     copies = plan.select(F.col("doc_id").alias("id"), F.posexplode("shards").alias("copy", "shard"))
     rows = docs.select(_identity(docs).alias("row_id"), F.struct(*docs.columns).alias("row"))
-    mixed = rows.join(copies, F.col("row_id") == F.col("id"))
+    # The same join at every size, so that what it costs on a small table tells what it will on a large one.
+    mixed = rows.join(copies.hint("merge"), F.col("row_id") == F.col("id"))
     mixed = mixed.select("row", "shard", F.xxhash64(F.lit(seed), "shard", "id", "copy").alias("order"))
     return mixed.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")

@@ -45,6 +45,10 @@ LEADERS = 4
 BLOCK_NODES = 1024
 # Largest tiles that each node names.
 NAMED_TILES = 8
+# Sets that a task remembers, to list the tiles of exact copies only once.
+RECENT_SETS = 1 << 20
+# Bits of the hash that names a set.
+NODE_BITS = 64
 
 
 class Tiling:
@@ -114,16 +118,14 @@ def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and signatures of the nodes ``a`` and ``b`` (struct columns) allow a link."""
-    a, b = F.col(a), F.col(b)
+def _most_shared(a: Column, b: Column) -> Column:
+    """The most shingles that two nodes can share by their sizes and signatures (structs)."""
 
     def only(x: Column, y: Column) -> Column:
         words = [F.bit_count(x["bits"][i].bitwiseAND(F.bitwise_not(y["bits"][i]))) for i in range(SIGNATURE_WORDS)]
         return functools.reduce(operator.add, words)
 
-    most = F.least(a["n"] - only(a, b), b["n"] - only(b, a))
-    return _enough(F.least(a["n"], b["n"]), a["n"], b["n"], percent) & _enough(most, a["n"], b["n"], percent)
+    return F.least(a["n"] - only(a, b), b["n"] - only(b, a))
 
 
 def _pairs_of_tile(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,6 +194,48 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
 
 
+def _set_hash(shingles: np.ndarray, bits: int = 64) -> int:
+    return int(np.add.reduce(mix(shingles)).view(np.int64)) >> (64 - bits)
+
+
+def _tile_leaders(members: DataFrame) -> DataFrame:
+    """``tile``, ``node`` and ``leader`` for all tiles that two or more nodes share.
+
+    ``members`` may repeat rows. They are shuffled once and sorted so that the leader of a
+    tile comes first; the pass over them holds one row back. A node lies in many tiles,
+    so even a tile that all nodes share is a small part of the rows.
+    """
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tile, node and leader of the last row so far, and whether its tile is known to be shared.
+        last: tuple[int, int, int, bool] | None = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tile, node = (batch.column(c).to_numpy() for c in ("tile", "node"))
+            if last:
+                tile, node = np.r_[last[0], tile], np.r_[last[1], node]
+            new_tile = np.r_[True, tile[1:] != tile[:-1]]
+            distinct = new_tile | np.r_[True, node[1:] != node[:-1]]
+            tile, node, new_tile = tile[distinct], node[distinct], new_tile[distinct]
+            first = np.flatnonzero(new_tile)
+            of = np.cumsum(new_tile) - 1
+            leader = node[first][of]
+            shared = (np.diff(np.r_[first, len(tile)]) > 1)[of]
+            if last:
+                leader[of == 0] = last[2]
+                shared[of == 0] |= last[3]
+            ready = shared.copy()
+            ready[0] &= not (last and last[3])  # that row went out with its own batch
+            last = int(tile[-1]), int(node[-1]), int(leader[-1]), bool(shared[-1])
+            yield pa.RecordBatch.from_pydict({"tile": tile[ready], "node": node[ready], "leader": leader[ready]})
+
+    # Tiles of one group take one of a few leaders, so that a copy far from one may be close to another.
+    rank = F.xxhash64("node", F.pmod("tile", F.lit(LEADERS)))
+    ordered = members.repartition("tile").sortWithinPartitions("tile", rank, "node")
+    return ordered.mapInArrow(lead, "tile long, node long, leader long")
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents connected by links of Jaccard ``similarity`` or more.
 
@@ -199,20 +243,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     shingles of ``words`` words, A-Z lower-cased; a shorter text is one shingle.
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` that links reach. A document without words (or with a null text)
-    is linked with nothing. Rows that repeat a ``doc_id`` are returned each.
+    is linked with nothing. Rows that repeat a ``doc_id`` are returned each. Documents
+    without a ``doc_id`` are linked like others, but never name a component.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
     percent = round(100 * similarity)
 
+    bits = NODE_BITS
+    clashes: dict[int, int] = {}
+
     def node_of(shingles: np.ndarray) -> int:
-        return int(np.add.reduce(mix(shingles)).view(np.int64))
+        """Name of a set. Where two sets have the same hash, all but one go by a second hash."""
+        node = _set_hash(shingles, bits)
+        if node in clashes and (twin := _set_hash(~shingles)) != clashes[node]:
+            return twin
+        return node
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in shingle_sets(batches, words):
             node = [node_of(x) if len(x) else None for x in found]
-            twin = [node_of(~x) if len(x) else None for x in found]
+            twin = [_set_hash(~x) if len(x) else None for x in found]
             columns = {"doc_id": ids, "n": [len(x) for x in found], "node": node, "twin": twin}
             columns = {c: pa.array(x, pa.int64()) for c, x in columns.items()}
             columns["bits"] = pa.array([signature(x) for x in found], pa.list_(pa.int64()))
@@ -220,10 +272,16 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiling = Tiling(similarity)
+        recent: set[int] = set()
         for _, found in shingle_sets(batches, words):
-            keys = [tiling.keys(x) if len(x) else x for x in found]
-            nodes = np.repeat(np.array([node_of(x) for x in found], dtype=np.int64), [len(k) for k in keys])
-            yield pa.RecordBatch.from_pydict({"tile": np.concatenate(keys).view(np.int64), "node": nodes})
+            new = {node: x for x in found if len(x) and (node := node_of(x)) not in recent}
+            if len(recent) > RECENT_SETS:
+                recent.clear()
+            recent.update(new)
+            keys = [tiling.keys(x) for x in new.values()]
+            nodes = np.repeat(np.array(list(new), dtype=np.int64), [len(k) for k in keys])
+            tiles = np.concatenate([np.zeros(0, dtype=np.uint64), *keys])
+            yield pa.RecordBatch.from_pydict({"tile": tiles.view(np.int64), "node": nodes})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in shingle_sets(batches, words):
@@ -231,27 +289,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             yield pa.RecordBatch.from_pydict({"node": pa.array([node_of(x) for x in found], pa.int64()), "shingles": hashes})
 
     sized = work.keep(texts.mapInArrow(sets, "doc_id long, n long, node long, twin long, bits array<long>"))
+    by_hash = sized.filter("n > 0").groupBy("node").agg(F.min("twin").alias("kept"), F.max("twin").alias("other"))
+    clashes.update((r["node"], r["kept"]) for r in by_hash.filter("kept != other").collect())
+    if clashes:  # a handful among billions of sets
+        second = [F.when((F.col("node") == node) & (F.col("twin") != kept), F.col("twin")) for node, kept in clashes.items()]
+        sized = sized.withColumn("node", F.coalesce(*second, "node"))
     nodes = work.keep(
-        sized.filter("n > 0")
-        .groupBy("node")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.first(F.struct("n", "bits")).alias("of"),
-            F.min("twin").alias("t1"),
-            F.max("twin").alias("t2"),
-        )
-    )
-    if not nodes.filter("t1 != t2").isEmpty():
-        raise ValueError("two different shingle sets have the same 64-bit hash")
-
-    members = texts.mapInArrow(tiles, "tile long, node long")
-    # Tiles of one group take one of a few leaders, so that a copy far from one may be close to another.
-    rank = F.xxhash64("node", F.pmod("tile", F.lit(LEADERS)))
-    leaders = members.groupBy("tile").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), F.min_by("node", rank).alias("leader")
+        sized.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first(F.struct("n", "bits")).alias("of"))
     )
-    leaders = leaders.filter("first != last").select("tile", "leader")
-    shared = work.keep(members.join(leaders, "tile").distinct())
+    shared = work.keep(_tile_leaders(texts.mapInArrow(tiles, "tile long, node long")))
 
     def end(table: DataFrame, side: str, column: str) -> DataFrame:
         return table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
@@ -260,7 +306,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
         """The pairs (a, b) of nodes that are linked, of pairs whose signatures allow it."""
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = nodes.join(ends, "node").select("node", "first_id", "of.n")
-        read = texts.join(wanted, texts["doc_id"] == wanted["first_id"], "left_semi")
+        read = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
         read = read.mapInArrow(features, "node long, shingles array<long>").dropDuplicates(["node"])
         known = work.keep(read.join(ends, "node"))
         exact = pairs.join(end(known, "a", "shingles"), "a").join(end(known, "b", "shingles"), "b")
@@ -269,11 +315,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             exact.filter(_enough(overlap, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
         )
 
-    led = shared.filter("node != leader").select(
-        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")
-    ).distinct()
-    led = led.join(end(nodes, "a", "of"), "a").join(end(nodes, "b", "of"), "b")
-    led = work.keep(led.filter(_may_link("of_a", "of_b", percent)).select("a", "b"))
+    led = shared.filter("node != leader").select("node", "leader").distinct()
+    led = led.join(nodes.select("node", F.col("of").alias("own")), "node")
+    led = led.join(nodes.select(F.col("node").alias("leader"), F.col("of").alias("other")), "leader")
+    led = led.withColumn("most", _most_shared(F.col("own"), F.col("other")))
+    led = led.filter(_enough(F.col("most"), F.col("own.n"), F.col("other.n"), percent))
+    # A node meets many leaders of its group. Two are tried: the first one, which others try too, and the closest one.
+    tried = led.groupBy("node").agg(F.array(F.min("leader"), F.max_by("leader", F.struct("most", "leader"))).alias("leaders"))
+    tried = tried.select("node", F.explode("leaders").alias("leader"))
+    led = work.keep(tried.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct())
     links = verified(led)
     groups = connected_components(links, "a", "b")
     placed = work.keep(

@@ -120,7 +120,8 @@ def quality(
         rows = [assess(t, min_words, max_repeat, max_lost)[: len(names)] for t in texts]
         return pd.DataFrame(rows, columns=names)
 
-    return measured(text)
+    # Else Spark would measure a text again for a filter on the verdict.
+    return measured.asNondeterministic()(text)
 
 
 def quality_report(docs: DataFrame, **limits) -> DataFrame:

@@ -154,9 +154,10 @@ def test_lowercase_is_ascii_and_short_texts_are_one_shingle():
     assert len(shingles(hashes[:2], 5)) == 1 and len(shingles(hashes[:0], 5)) == 0
 
 
-@pytest.mark.parametrize("words,similarity,block", [(3, 0.9, 1024), (5, 0.8, 2)])
-def test_components_match_brute_force(make_docs, monkeypatch, words, similarity, block):
+@pytest.mark.parametrize("words,similarity,block,bits", [(3, 0.9, 1024, 64), (5, 0.8, 2, 4)])
+def test_components_match_brute_force(make_docs, monkeypatch, words, similarity, block, bits):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
+    monkeypatch.setattr(near_duplicates, "NODE_BITS", bits)  # with few bits, different sets have equal hashes
     rows = [(100, None, None), (101, "", None), (102, "Only two", None), (103, "only TWO", None), (104, "  ", None)]
     for group in range(12):
         base = prose(RND.choice([8, 12, 25, 60, 200])).split()
@@ -180,6 +181,25 @@ def test_components_match_brute_force(make_docs, monkeypatch, words, similarity,
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_tiles_name_one_leader_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(tile, node) for tile in range(40) for node in range(tile % 7)] * 2
+    try:
+        got = near_duplicates._tile_leaders(spark.createDataFrame(rows, "tile long, node long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.tile, r.node) for r in got) == sorted({(t, n) for t, n in rows if t % 7 > 1})
+    leaders = {r.tile: r.leader for r in got}
+    assert all(r.leader == leaders[r.tile] for r in got)
+
+
+def test_documents_without_an_id_are_linked_but_name_nothing(make_docs):
+    text = prose(80).split()
+    near = [" ".join([*text[:i], "other", *text[i + 1 :]]) for i in (0, 1, 2)]
+    got = near_duplicates.jaccard_components(make_docs([(5, near[0], None), (None, near[1], None), (7, near[2], None)]))
+    assert sorted((r.component_id, r.doc_id or 0) for r in got.collect()) == [(5, 0), (5, 5), (5, 7)]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_signatures_reject_no_linked_pair(percent):
     rng = np.random.default_rng(5)
