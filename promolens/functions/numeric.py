@@ -2,7 +2,7 @@
 
 Three roundings appear in the reports: half to even (``half_even``), half away
 from zero (``half_up``) and truncation toward zero (``truncate``). Ratios never
-raise on a zero denominator: they return null (``ratio``).
+raise on a zero denominator: they return null.
 """
 
 from __future__ import annotations
@@ -46,14 +46,9 @@ def truncate(x: ColumnOrName) -> Column:
     return _c(x).cast("long")
 
 
-def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """``num / den``, null when ``den`` is zero or null."""
-    return F.try_divide(_c(num), _c(den))
-
-
 def pct(num: ColumnOrName, den: ColumnOrName, decimals: int = 1) -> Column:
-    """``num / den * 100`` rounded half to even, null on a zero denominator."""
-    return F.bround(F.try_divide(_c(num).cast("double") * 100.0, _c(den).cast("double")), decimals).cast("double")
+    """``num / den * 100`` of whole numbers or decimals, rounded half to even once; null on a zero denominator."""
+    return quotient(_c(num) * 100, den, decimals)
 
 
 def int_pct(num: ColumnOrName, den: ColumnOrName) -> Column:

@@ -21,6 +21,37 @@ def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(k, cond).select(*df.columns, "copies")
 
 
+def ledger_audit(ledger: DataFrame, members: DataFrame) -> DataFrame:
+    """Faults of each campaign's audience: repeated rows, customers under two profiles, and
+    customers who opted out or are not members.
+
+    Rows are first counted per customer and subclass, then per customer, then per campaign,
+    so each level only moves the few rows that the level below leaves.
+    """
+    keys = ["campaign", "send_date"]
+    pairs = ledger.groupBy(*keys, "customer_id", "subclass_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("profile").alias("first"), F.max("profile").alias("last")
+    )
+    customers = pairs.groupBy(*keys, "customer_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("rows") > 1, F.col("rows")).otherwise(0)).alias("repeated"),
+        (F.min("first") != F.max("last")).alias("both"),
+    )
+    known = members.groupBy("customer_id").agg(F.max(F.coalesce("opted_out", F.lit(False))).alias("out"))
+    return (
+        customers.join(known, "customer_id", "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum("rows").alias("ledger_rows"),
+            F.sum("repeated").alias("repeated_rows"),
+            F.count("customer_id").alias("customers"),
+            F.count_if("both").alias("both_profiles"),
+            F.count_if("out").alias("opted_out"),
+            F.count_if(F.col("customer_id").isNotNull() & F.col("out").isNull()).alias("unknown"),
+        )
+    )
+
+
 def conflicting_values(df: DataFrame, key: str, value: str, name: str = "labels") -> DataFrame:
     """Keys carrying two or more distinct values (compared exactly)."""
     return df.groupBy(key).agg(F.count_distinct(value).alias(name)).where(F.col(name) > 1)
@@ -68,6 +99,18 @@ ON l.campaign IS NOT DISTINCT FROM k.campaign AND l.send_date IS NOT DISTINCT FR
   AND l.customer_id IS NOT DISTINCT FROM k.customer_id AND l.subclass_id IS NOT DISTINCT FROM k.subclass_id
 """
 
+LEDGER_AUDIT_SQL = """
+WITH l AS (SELECT *, count(*) OVER (PARTITION BY campaign, send_date, customer_id, subclass_id) AS copies FROM campaign_ledger),
+p AS (SELECT campaign, send_date, count(*) AS n FROM (
+        SELECT campaign, send_date, customer_id FROM campaign_ledger GROUP BY ALL HAVING count(DISTINCT profile) > 1)
+      GROUP BY ALL)
+SELECT l.campaign, l.send_date, count(*) AS ledger_rows, count(*) FILTER (copies > 1) AS repeated_rows,
+       count(DISTINCT l.customer_id) AS customers, coalesce(any_value(p.n), 0) AS both_profiles,
+       count(DISTINCT l.customer_id) FILTER (l.customer_id IN (SELECT customer_id FROM members WHERE opted_out)) AS opted_out,
+       count(DISTINCT l.customer_id) FILTER (l.customer_id NOT IN (SELECT customer_id FROM members)) AS unknown
+FROM l LEFT JOIN p ON p.campaign = l.campaign AND p.send_date = l.send_date GROUP BY l.campaign, l.send_date
+"""
+
 CONFLICTING_VALUES_SQL = """
 SELECT sku, count(DISTINCT basket) AS labels
 FROM (SELECT DISTINCT sku, basket FROM product_months WHERE month = (SELECT max(month) FROM product_months))

@@ -192,6 +192,36 @@ def competitor_price(t: Tables, by: str = "sku") -> DataFrame:
     return q.groupBy(*keys).agg(half_up(F.avg("price"), 1).alias("avg_competitor_price"))
 
 
+def latest_quotes(t: Tables, day: DateLike) -> DataFrame:
+    """The competitor price last seen for each store and article up to ``day``, the lowest of its date.
+
+    Quotes are reduced within each task before the shuffle, so the length of the price
+    history does not matter.
+    """
+    seen = t.competitor_quotes.where(F.col("price").isNotNull() & (F.col("quote_date") <= lit_date(day)))
+    last = F.min(F.struct((-F.unix_date("quote_date")).alias("age"), "price", "quote_date"))
+    return seen.groupBy("store_id", "article_id").agg(last.alias("q")).select(
+        "store_id", "article_id", F.col("q.price").alias("competitor_price"), "q.quote_date"
+    )
+
+
+def local_price_gaps(t: Tables, as_of: DateLike) -> DataFrame:
+    """Yesterday's shelf price of each article in each store beside the latest competitor price
+    seen near that store. ``gap_pct`` is positive where the competitor is cheaper."""
+    day = shift_days(as_of, -1)
+    shelf = t.stock_days.where((F.col("stock_date") == lit_date(day)) & F.col("shelf_price").isNotNull())
+    shelf = shelf.select("store_id", "article_id", "shelf_price").join(t.shops.select("store_id"), "store_id", "left_semi")
+    gap = (F.col("shelf_price") - F.col("competitor_price")).cast("double") / F.nullif(F.col("competitor_price").cast("double"), F.lit(0.0))
+    return (
+        shelf.join(latest_quotes(t, day), ["store_id", "article_id"])
+        .join(t.articles.select("article_id", "sku", "subclass_id"), "article_id")
+        .select(
+            "store_id", "article_id", "sku", "subclass_id", "shelf_price", "competitor_price", "quote_date",
+            (gap * 100).alias("gap_pct"),
+        )
+    )
+
+
 def active_stores(
     t: Tables,
     as_of: DateLike,
@@ -375,6 +405,17 @@ WHERE q.store_id IN (SELECT store_id FROM shops)
 GROUP BY a.sku
 """
 
+LOCAL_PRICE_GAPS_SQL = """
+WITH q AS (SELECT store_id, article_id, price, quote_date,
+                  row_number() OVER (PARTITION BY store_id, article_id ORDER BY quote_date DESC, price) AS place
+           FROM competitor_quotes WHERE price IS NOT NULL AND quote_date <= DATE '2025-06-30')
+SELECT s.store_id, s.article_id, a.sku, a.subclass_id, s.shelf_price, q.price AS competitor_price, q.quote_date,
+       CAST(s.shelf_price - q.price AS DOUBLE) / NULLIF(CAST(q.price AS DOUBLE), 0) * 100 AS gap_pct
+FROM stock_days s JOIN q ON q.store_id = s.store_id AND q.article_id = s.article_id AND q.place = 1
+JOIN articles a ON a.article_id = s.article_id
+WHERE s.stock_date = DATE '2025-06-30' AND s.shelf_price IS NOT NULL AND s.store_id IN (SELECT store_id FROM shops)
+"""
+
 ACTIVE_STORES_SQL = """
 SELECT a.sku, count(DISTINCT s.store_id) AS active_stores
 FROM stock_days s JOIN articles a USING (article_id) JOIN shops h ON h.store_id = s.store_id

@@ -515,18 +515,18 @@ def _history_promos(t: Tables, first_month: str, last_month: str, offer_types) -
     )
 
 
-def _history_lines(t: Tables, first_month: str, last_month: str) -> DataFrame:
+def _history_lines(t: Tables, first_month: str, last_month: str, extra=()) -> DataFrame:
     lo, hi = _months_filter(first_month, last_month)
     return (
         t.ticket_lines.where(F.col("sale_date").between(lit_date(lo), lit_date(hi)))
-        .select("ticket_id", "store_id", "article_id", "sale_date", "units", "net_amount", "unit_cost")
+        .select("ticket_id", "store_id", "article_id", "sale_date", "units", "net_amount", "unit_cost", *extra)
         .withColumn("month_start", F.trunc("sale_date", "month"))
     )
 
 
-def _history_promo_sales(t: Tables, first_month: str, last_month: str, offer_types) -> DataFrame:
+def _history_promo_sales(t: Tables, first_month: str, last_month: str, offer_types, extra=()) -> DataFrame:
     promos = _history_promos(t, first_month, last_month, offer_types)
-    lines = _history_lines(t, first_month, last_month)
+    lines = _history_lines(t, first_month, last_month, extra)
     pairs = lines.join(
         promos.select(
             "store_id", "article_id", "month_start", "month", "start_date", "end_date", "offer_type_id",
@@ -553,6 +553,30 @@ def monthly_promo_margin(
     return g.withColumn("margin_pct", pct("margin", "net_sales"))
 
 
+def promo_restatement(t: Tables, first_month: str, last_month: str, offer_types=KPI_OFFER_TYPES) -> DataFrame:
+    """Promoted sales and margin of each month as published and as known now.
+
+    A month's figures are published when the second day of the next month begins (UTC), from
+    the ticket lines loaded by then. Lines of stores whose link was down (``backlog_lines``)
+    count like all others. Both figures come from one pass over the lines: the sale
+    day places a line in its month, the load time tells whether it was there in time.
+    """
+    lines = t.ticket_lines.unionByName(t.backlog_lines)
+    sales = _history_promo_sales(t.with_table("ticket_lines", lines), first_month, last_month, offer_types, ["loaded_at"])
+    published_at = F.timestamp_seconds(F.unix_date(F.date_add(F.last_day("month_start"), 2)) * F.lit(86400).cast("long"))
+    in_time = F.col("loaded_at") < published_at
+
+    def total(amount: str, kind: str, which: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(amount))), F.lit(0)).cast(kind)
+
+    return sales.groupBy("month", "offer_type_id").agg(
+        total("net_amount", "decimal(28,4)", in_time).alias("net_published"),
+        total("net_amount", "decimal(28,4)").alias("net_now"),
+        total("margin", "decimal(38,7)", in_time).alias("margin_published"),
+        total("margin", "decimal(38,7)").alias("margin_now"),
+    )
+
+
 def monthly_class_units(
     t: Tables, first_month: str, last_month: str, offer_types=KPI_OFFER_TYPES
 ) -> DataFrame:
@@ -783,6 +807,24 @@ WITH g AS (SELECT month, offer_type_id, start_date, end_date, group_id, dept_id,
 SELECT *, round_even(margin * 100.0 / NULLIF(net_sales, 0), 1) AS margin_pct FROM g
 """
 
+PROMO_RESTATEMENT_SQL = """
+WITH s AS (
+  SELECT date_trunc('month', l.sale_date) AS m, p.offer_type_id, l.net_amount AS net,
+         l.net_amount - l.units * l.unit_cost AS margin,
+         l.loaded_at < date_trunc('month', l.sale_date) + INTERVAL 1 MONTH + INTERVAL 1 DAY AS in_time
+  FROM (SELECT * FROM ticket_lines UNION ALL BY NAME SELECT * FROM backlog_lines) l
+  JOIN promotions p ON p.store_id = l.store_id AND p.article_id = l.article_id
+    AND l.sale_date BETWEEN p.start_date AND p.end_date
+    AND date_trunc('month', l.sale_date) IN (date_trunc('month', p.start_date), date_trunc('month', p.end_date))
+  JOIN articles a ON a.article_id = p.article_id AND a.subclass_id IS NOT NULL
+  WHERE p.offer_type_id IN (10, 11, 12) AND p.store_id IN (SELECT store_id FROM shops)
+    AND l.sale_date BETWEEN DATE '2023-07-01' AND DATE '2025-06-30')
+SELECT strftime(m, '%Y-%m') AS month, offer_type_id, coalesce(sum(net) FILTER (in_time), 0) AS net_published,
+       sum(net) AS net_now, coalesce(sum(margin) FILTER (in_time), 0) AS margin_published,
+       coalesce(sum(margin), 0) AS margin_now
+FROM s GROUP BY ALL
+"""
+
 MONTHLY_CLASS_UNITS_SQL = f"""
 WITH pu AS (SELECT month, offer_type_id, start_date, end_date, group_id, dept_id, class_id, sum(units) AS promo_units
             FROM ({_HISTORY_PAIRS}) GROUP BY ALL),

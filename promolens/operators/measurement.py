@@ -13,13 +13,15 @@ carries movements inside some campaign window, and no customer's whole history
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.dates import DateLike, lit_date
 from promolens.functions.median import exact_median
 from promolens.functions.numeric import half_even, int_pct, round_pct, scaled
-from promolens.operators.audiences import dominant_store
+from promolens.operators.audiences import DOMINANT_STORE_SQL, dominant_store
 from promolens.operators.core import subclass_names
 from promolens.sources.tables import Tables
 
@@ -27,9 +29,11 @@ CAMPAIGN_KEYS = ["campaign", "send_date", "profile"]
 AUDIENCE_KEYS = ["campaign", "send_date", "profile", "customer_id", "subclass_id"]
 
 
-def campaign_audience(t: Tables) -> DataFrame:
-    """Distinct ledger rows of every campaign (names exact), with the subclass name."""
+def campaign_audience(t: Tables, campaigns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct ledger rows of every campaign, or of those named (exactly), with the subclass name."""
     aud = t.campaign_ledger.select(*AUDIENCE_KEYS).distinct()
+    if campaigns is not None:
+        aud = aud.where(F.col("campaign").isin(list(campaigns)))
     return aud.join(subclass_names(t), "subclass_id", "left").select(*AUDIENCE_KEYS, "subclass_name")
 
 
@@ -187,6 +191,87 @@ def attributed_sales(
     )
 
 
+def customer_results(t: Tables, audience: DataFrame, window_days: int = 7, business_unit: int = 2) -> DataFrame:
+    """What each contacted customer did within the window, one row per campaign, profile and customer.
+
+    ``returned``: any movement in the unit. ``bought``: any subclass of the campaign profile, in
+    any store. ``net`` and ``margin``: purchases in the unit of the subclasses that the customer was
+    contacted for. Movements and ticket lines are matched once for all four, so that
+    results can then be split in any way.
+    """
+    days = _customer_days(audience, window_days)
+    unit = t.shops.where(F.col("business_unit") == business_unit).select("store_id", F.lit(True).alias("in_unit"))
+    moves = (
+        t.loyalty_moves.select("ticket_id", "customer_id", "store_id", F.col("visit_date").alias("day"))
+        .join(days.select("customer_id", "day").distinct(), ["customer_id", "day"], "left_semi")
+        .join(unit, "store_id", "left")
+        .select("ticket_id", "customer_id", "day", F.coalesce("in_unit", F.lit(False)).alias("in_unit"))
+    )
+    visits = moves.where("in_unit").select("customer_id", "day").distinct()
+    returned = days.join(visits, ["customer_id", "day"]).select(*CAMPAIGN_KEYS, "customer_id").distinct()
+
+    articles = t.articles.where(F.col("subclass_id").isNotNull()).select("article_id", "subclass_id")
+    lines = t.ticket_lines.select("ticket_id", "article_id", "units", "net_amount", "unit_cost")
+    margin = F.col("net_amount") - F.col("units") * F.col("unit_cost")
+    bought = lines.join(moves, "ticket_id").join(articles, "article_id")
+    bought = bought.groupBy("customer_id", "day", "subclass_id").agg(
+        F.sum(F.when(F.col("in_unit"), F.col("net_amount"))).alias("net"), F.sum(F.when(F.col("in_unit"), margin)).alias("margin")
+    )
+    offered = audience.select(*CAMPAIGN_KEYS, "subclass_id").distinct()
+    contacted_for = audience.select(*AUDIENCE_KEYS).distinct().withColumn("own", F.lit(True))
+    sales = (
+        days.join(bought, ["customer_id", "day"])
+        .join(offered, [*CAMPAIGN_KEYS, "subclass_id"], "left_semi")
+        .join(contacted_for, AUDIENCE_KEYS, "left")
+        .groupBy(*CAMPAIGN_KEYS, "customer_id")
+        .agg(F.sum(F.when(F.col("own"), F.col("net"))).alias("net"), F.sum(F.when(F.col("own"), F.col("margin"))).alias("margin"))
+    )
+    keys = [*CAMPAIGN_KEYS, "customer_id"]
+    return (
+        audience.select(*keys)
+        .distinct()
+        .join(returned.withColumn("returned", F.lit(True)), keys, "left")
+        .join(sales.withColumn("bought", F.lit(True)), keys, "left")
+        .select(*keys, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("returned", "bought")], "net", "margin")
+    )
+
+
+def campaign_results_by_region(
+    t: Tables, audience: DataFrame, as_of: DateLike, window_days: int = 7, business_unit: int = 2
+) -> DataFrame:
+    """Campaign results split by the region of each customer's dominant store.
+
+    Customers without a dominant store have a null region. Customers count in one region
+    each, so contacted, returned and buyers add up to the campaign's own results.
+    """
+    regions = dominant_store(t, as_of).join(t.shops.select("store_id", "region_id"), "store_id").select("customer_id", "region_id")
+    names = t.shops.groupBy("region_id").agg(F.min("region_name").alias("region_name"))
+    split = (
+        customer_results(t, audience, window_days, business_unit)
+        .join(regions, "customer_id", "left")
+        .groupBy(*CAMPAIGN_KEYS, "region_id")
+        .agg(
+            F.count(F.lit(1)).alias("contacted"),
+            F.count_if("returned").alias("returned"),
+            F.count_if("bought").alias("buyers"),
+            F.coalesce(scaled(F.sum("net"), 1000), F.lit(0)).cast("long").alias("net_k"),
+            F.coalesce(scaled(F.sum("margin"), 1000), F.lit(0)).cast("long").alias("margin_k"),
+        )
+    )
+    return split.join(names, "region_id", "left").select(
+        *CAMPAIGN_KEYS,
+        "region_id",
+        "region_name",
+        "contacted",
+        "returned",
+        int_pct("returned", "contacted").alias("return_pct"),
+        "buyers",
+        int_pct("buyers", "contacted").alias("conversion_pct"),
+        "net_k",
+        "margin_k",
+    )
+
+
 def campaign_scorecard(t: Tables, audience: DataFrame, window_days: int = 7, business_unit: int = 2) -> DataFrame:
     """One scorecard per campaign: sales and margin (millions), tickets and customers
     (thousands) and subclasses bought by its contacted customers in its subclasses,
@@ -542,6 +627,34 @@ SELECT k.campaign, k.send_date, k.profile,
 FROM (SELECT DISTINCT campaign, send_date, profile FROM ({_AUD})) k LEFT JOIN s USING (campaign, send_date, profile)
 """
 
+CAMPAIGN_RESULTS_BY_REGION_SQL = f"""
+WITH region AS (SELECT d.customer_id, h.region_id FROM ({DOMINANT_STORE_SQL}) d JOIN shops h USING (store_id)),
+aud AS (SELECT a.*, r.region_id FROM ({_AUD}) a LEFT JOIN region r USING (customer_id)),
+visits AS (SELECT a.*, m.ticket_id, m.store_id IN (SELECT store_id FROM shops WHERE business_unit = 2) AS in_unit
+           FROM (SELECT DISTINCT campaign, send_date, profile, customer_id, region_id FROM aud) a
+           JOIN loyalty_moves m ON m.customer_id = a.customer_id AND m.visit_date BETWEEN a.send_date AND a.send_date + 6),
+lines AS (SELECT v.*, r.subclass_id, l.net_amount, l.net_amount - l.units * l.unit_cost AS margin
+          FROM visits v JOIN ticket_lines l USING (ticket_id) JOIN articles r ON r.article_id = l.article_id),
+c AS (SELECT campaign, send_date, profile, region_id, count(DISTINCT customer_id) AS contacted FROM aud GROUP BY ALL),
+v AS (SELECT campaign, send_date, profile, region_id, count(DISTINCT customer_id) AS returned
+      FROM visits WHERE in_unit GROUP BY ALL),
+b AS (SELECT campaign, send_date, profile, region_id, count(DISTINCT customer_id) AS buyers
+      FROM lines SEMI JOIN (SELECT DISTINCT campaign, send_date, profile, subclass_id FROM aud) s
+        USING (campaign, send_date, profile, subclass_id) GROUP BY ALL),
+s AS (SELECT campaign, send_date, profile, region_id, sum(net_amount) AS n, sum(margin) AS m
+      FROM lines SEMI JOIN aud USING (campaign, send_date, profile, customer_id, subclass_id) WHERE in_unit GROUP BY ALL)
+SELECT c.campaign, c.send_date, c.profile, c.region_id,
+       (SELECT min(region_name) FROM shops h WHERE h.region_id = c.region_id) AS region_name, c.contacted,
+       coalesce(v.returned, 0) AS returned, coalesce(v.returned, 0) * 100 // c.contacted AS return_pct,
+       coalesce(b.buyers, 0) AS buyers, coalesce(b.buyers, 0) * 100 // c.contacted AS conversion_pct,
+       CAST(coalesce(round_even(s.n / 1000, 0), 0) AS BIGINT) AS net_k,
+       CAST(coalesce(round_even(s.m / 1000, 0), 0) AS BIGINT) AS margin_k
+FROM c
+LEFT JOIN v ON (v.campaign, v.send_date, v.profile) = (c.campaign, c.send_date, c.profile) AND v.region_id IS NOT DISTINCT FROM c.region_id
+LEFT JOIN b ON (b.campaign, b.send_date, b.profile) = (c.campaign, c.send_date, c.profile) AND b.region_id IS NOT DISTINCT FROM c.region_id
+LEFT JOIN s ON (s.campaign, s.send_date, s.profile) = (c.campaign, c.send_date, c.profile) AND s.region_id IS NOT DISTINCT FROM c.region_id
+"""
+
 CAMPAIGN_SCORECARD_SQL = f"""
 WITH cust AS (SELECT DISTINCT campaign, send_date, customer_id FROM ({_AUD})),
 subs AS (SELECT DISTINCT campaign, send_date, subclass_id FROM ({_AUD})),

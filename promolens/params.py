@@ -30,6 +30,8 @@ class RunParams:
     campaign_events_to: dt.date = dt.date(2025, 6, 23)
     # Retrospective audience: SKUs promoted from this month, measured over it.
     retrospective_month: str = "2025-05"
+    # Campaigns whose week has ended and that the report measures.
+    measured_campaigns: tuple[str, ...] = ("FLASH 12", "FLASH 20")
     # Campaign rerun merged back into the ledger by the upsert check.
     rerun_campaign: str = "FLASH 12"
 

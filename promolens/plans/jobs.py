@@ -10,16 +10,18 @@ cuts their lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolens.functions.dates import DateLike, lit_date, month_bounds, shift_days, to_date
+from promolens.functions.dates import DateLike, add_months, lit_date, month_bounds, month_text, shift_days, to_date
 from promolens.operators import audiences, checks, core, daily, kpis, measurement, products
 from promolens.plans.ledger import upsert_campaign
-from promolens.sources.files import replace_partitions, replace_table, shared_folder, sheet_ready
+from promolens.sources import versions
+from promolens.sources.files import read_csv, replace_table, shared_folder, sheet_ready
 from promolens.sources.tables import Tables
 
 
@@ -132,11 +134,11 @@ def margin_history_publish(
     partitioned by month; rerunning a month replaces only that month's partition.
     Returns the published table."""
     history = kpis.margin_history(t, first_month, last_month, offer_types)
-    months = F.sequence(F.lit(f"{first_month}-01").cast("date"), F.lit(f"{last_month}-01").cast("date"), F.expr("interval 1 month"))
-    computed = t.spark.range(1).select(F.explode(months).alias("day")).select(F.date_format("day", "yyyy-MM").alias("month"))
-    replace_partitions(history, out, "month", computed)
-    published = t.spark.read.schema(history.schema).parquet(out).select(history.columns)
-    return published.where(F.col("month").between(first_month, last_month))
+    months = [first_month]
+    while months[-1] < last_month:
+        months.append(month_text(add_months(f"{months[-1]}-01", 1)))
+    versions.replace_partitions(history, out, "month", months)
+    return versions.read_table(t.spark, out, history.schema, months)
 
 
 # Product profile for buyers
@@ -195,16 +197,12 @@ def audience_export(rows: DataFrame, subclass_names: DataFrame, folder: str) ->
             T.StructField("subclass_id", T.LongType()),
         ]
     )
-    back = _read_csv(rows.sparkSession, folder, text)
+    back = read_csv(rows.sparkSession, folder, text)
     return back.select(
         "profile", "subclass_id", "subclass_name", F.col("customer_id").cast("long").alias("customer_id"), "email", "phone"
     )
 
 
-def _read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(folder)
-
-
 def weekly_audience_build(
     t: Tables,
     featured,
@@ -284,17 +282,20 @@ def featured_segments_build(t: Tables, featured, as_of: DateLike, out: str) -> D
 RESULT_KEYS = ["campaign", "send_date", "profile"]
 
 
-def campaign_results(t: Tables, window_days: int = 7, business_unit: int = 2) -> DataFrame:
-    """Reach, return, conversion and attributed sales per campaign and profile."""
+def campaign_results(
+    t: Tables, campaigns: Sequence[str] | None = None, window_days: int = 7, business_unit: int = 2
+) -> tuple[DataFrame, DataFrame]:
+    """Reach, return, conversion and attributed sales per campaign and profile, and the
+    audience they are measured on; of all campaigns or of those named (exactly as written)."""
     shared_folder(t.spark)
-    audience = measurement.campaign_audience(t).checkpoint()
+    audience = measurement.campaign_audience(t, campaigns).checkpoint()
     keys = audience.select(RESULT_KEYS).distinct()
     ret = measurement.return_rate(t, audience, window_days, business_unit)
     conv = measurement.conversion_rate(t, audience, window_days, match="any").select(
         *RESULT_KEYS, "buyers", "conversion_pct"
     )
     sales = measurement.attributed_sales(t, audience, window_days, match="pair")
-    return (
+    results = (
         keys.join(ret, RESULT_KEYS, "left")
         .join(conv, RESULT_KEYS, "left")
         .join(sales, RESULT_KEYS, "left")
@@ -309,19 +310,42 @@ def campaign_results(t: Tables, window_days: int = 7, business_unit: int = 2) ->
             "margin_k",
         )
     )
+    return results, audience
 
 
 def campaign_results_publish(t: Tables, out: str, window_days: int = 7, business_unit: int = 2) -> DataFrame:
-    """Publish the results table and conversion by subclass, partitioned by
-    campaign so a rerun replaces only the measured campaigns; return the results."""
-    results = campaign_results(t, window_days, business_unit)
-    audience = measurement.campaign_audience(t)
-    measured = audience.select("campaign")
-    replace_partitions(results, f"{out}/campaign_results", "campaign", measured)
+    """Publish the results of all campaigns and their conversion by subclass, partitioned by
+    campaign; return the results."""
+    results, audience = campaign_results(t, None, window_days, business_unit)
+    measured = [r["campaign"] for r in audience.select("campaign").distinct().collect()]
     by_subclass = measurement.conversion_by_subclass(t, audience, window_days, match="any")
-    replace_partitions(by_subclass, f"{out}/conversion_by_subclass", "campaign", measured)
-    back = t.spark.read.schema(results.schema).parquet(f"{out}/campaign_results")
-    return back.select(results.columns)
+    versions.replace_partitions(results, f"{out}/campaign_results", "campaign", measured)
+    versions.replace_partitions(by_subclass, f"{out}/conversion_by_subclass", "campaign", measured)
+    return versions.read_table(t.spark, f"{out}/campaign_results", results.schema, measured)
+
+
+def campaign_report(
+    t: Tables, campaigns: Sequence[str], out: str, window_days: int = 7, business_unit: int = 2, best: int = 3
+) -> DataFrame:
+    """Measure the named campaigns after their week and publish them with their best subclasses.
+
+    ``best_subclasses`` lists the subclasses with the highest conversion, best first, ties
+    to the lower id; it is empty where nothing was bought. Only the named campaigns' rows in
+    the published table are replaced, also when a name has no audience any more. Returns these rows.
+    """
+    results, audience = campaign_results(t, campaigns, window_days, business_unit)
+    order = F.sort_array(F.collect_list(F.struct((-F.col("conversion_pct")).alias("worst"), "subclass_id")))
+    ranked = (
+        measurement.conversion_by_subclass(t, audience, window_days, match="any")
+        .groupBy(*RESULT_KEYS)
+        .agg(F.slice(order, 1, best)["subclass_id"].alias("best_subclasses"))
+    )
+    none = F.array().cast("array<long>")
+    report = results.join(ranked, RESULT_KEYS, "left").select(
+        *results.columns, F.coalesce("best_subclasses", none).alias("best_subclasses")
+    )
+    versions.replace_partitions(report, out, "campaign", campaigns)
+    return versions.read_table(t.spark, out, report.schema, campaigns)
 
 
 def campaign_comparison(
@@ -398,6 +422,17 @@ JOIN ({measurement.CONVERSION_RATE_SQL}) c USING (campaign, send_date, profile)
 JOIN ({measurement.ATTRIBUTED_SALES_SQL}) s USING (campaign, send_date, profile)
 """
 
+CAMPAIGN_REPORT_SQL = f"""
+WITH ranked AS (
+  SELECT campaign, send_date, profile, subclass_id,
+         row_number() OVER (PARTITION BY campaign, send_date, profile ORDER BY conversion_pct DESC, subclass_id) AS place
+  FROM ({measurement.CONVERSION_BY_SUBCLASS_SQL}))
+SELECT r.*, coalesce((SELECT list(subclass_id ORDER BY place) FROM ranked b
+                      WHERE b.campaign = r.campaign AND b.send_date = r.send_date AND b.profile = r.profile AND place <= 3),
+                     []) AS best_subclasses
+FROM ({CAMPAIGN_RESULTS_SQL}) r WHERE r.campaign IN ('FLASH 12', 'FLASH 20')
+"""
+
 
 def _counts_sql(statements: dict[str, str], column: str, value: str) -> str:
     return "\nUNION ALL\n".join(

@@ -1,9 +1,9 @@
 """The campaign ledger: every audience row ever sent, stored partitioned by campaign.
 
 A campaign is written as a whole: writing its rows replaces that campaign's
-rows and leaves every other campaign untouched, so rerunning a weekly build or a
-backfill never duplicates rows. The new ledger takes the place of the old one in a
-single step, so a merge that fails midway changes nothing.
+rows and leaves the files of every other campaign untouched, so rerunning a weekly build or
+a backfill never duplicates rows. A merge takes effect in a single step, so one that
+is stopped midway changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.sources.files import read_audience_files, replace_partitions
+from promolens.sources import versions
+from promolens.sources.files import read_audience_files
 from promolens.sources.schemas import AUDIENCE_FILE, CAMPAIGN_LEDGER
 from promolens.sources.tables import conform
 
@@ -23,17 +24,15 @@ LEDGER_COLUMNS = [f.name for f in CAMPAIGN_LEDGER.fields]
 FILE_PROFILES = {"LAPSED": "lapsed", "ACTIVE": "active"}
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path`` with its declared schema (the campaign comes from the partition)."""
-    return spark.read.schema(CAMPAIGN_LEDGER).parquet(path).select(LEDGER_COLUMNS)
+def read_ledger(spark: SparkSession, path: str, campaigns: Sequence[str] | None = None) -> DataFrame:
+    """The ledger at ``path``; with ``campaigns``, only the files of these are read."""
+    return versions.read_table(spark, path, CAMPAIGN_LEDGER, campaigns)
 
 
 def store_ledger(rows: DataFrame, path: str, campaigns: Sequence[str] = ()) -> None:
     """Write ledger rows partitioned by campaign, replacing the campaigns they hold
     and those named in ``campaigns``, which may have no rows any more."""
-    named = F.explode(F.array(*map(F.lit, campaigns)).cast("array<string>"))
-    replaced = rows.select("campaign").union(rows.sparkSession.range(1).select(named))
-    replace_partitions(conform(rows, "campaign_ledger"), path, "campaign", replaced)
+    versions.replace_partitions(conform(rows, "campaign_ledger"), path, "campaign", campaigns)
 
 
 def upsert_campaign(spark: SparkSession, path: str, rows: DataFrame, campaigns: Sequence[str] = ()) -> DataFrame:
@@ -86,5 +85,5 @@ def backfill_ledger(
     """
     rows = label_audience_rows(read_audience_files(spark, folder, glob, AUDIENCE_FILE), send_dates, members)
     store_ledger(rows, ledger_path)
-    loaded = rows.select("campaign").distinct()
-    return read_ledger(spark, ledger_path).join(loaded, "campaign", "left_semi").select(LEDGER_COLUMNS)
+    loaded = [r["campaign"] for r in rows.select("campaign").distinct().collect()]
+    return read_ledger(spark, ledger_path, loaded)

@@ -76,6 +76,10 @@ def competitor_price(spark: SparkSession, path: str) -> DataFrame:
     return daily.competitor_price(_t(spark, path), "sku")
 
 
+def local_price_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return daily.local_price_gaps(_t(spark, path), P.as_of)
+
+
 def active_stores(spark: SparkSession, path: str) -> DataFrame:
     return daily.active_stores(_t(spark, path), P.as_of, P.business_unit)
 
@@ -151,6 +155,10 @@ def monthly_promo_margin(spark: SparkSession, path: str) -> DataFrame:
     return kpis.monthly_promo_margin(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
 
 
+def promo_restatement(spark: SparkSession, path: str) -> DataFrame:
+    return kpis.promo_restatement(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
+
+
 def monthly_class_units(spark: SparkSession, path: str) -> DataFrame:
     return kpis.monthly_class_units(_t(spark, path), P.history_first_month, P.history_last_month, P.offer_types)
 
@@ -276,6 +284,11 @@ def attributed_sales(spark: SparkSession, path: str) -> DataFrame:
     return measurement.attributed_sales(t, _audience(t), match="pair")
 
 
+def campaign_results_by_region(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return measurement.campaign_results_by_region(t, measurement.campaign_audience(t), P.as_of)
+
+
 def campaign_scorecard(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return measurement.campaign_scorecard(t, _audience(t))
@@ -342,6 +355,11 @@ def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
     return checks.duplicate_rows(_t(spark, path).campaign_ledger, ["campaign", "send_date", "customer_id", "subclass_id"])
 
 
+def ledger_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return checks.ledger_audit(t.campaign_ledger, t.members)
+
+
 def conflicting_values(spark: SparkSession, path: str) -> DataFrame:
     return checks.conflicting_values(products.latest_basket_class(_t(spark, path)), "sku", "basket")
 
@@ -437,6 +455,10 @@ def campaign_results(spark: SparkSession, path: str) -> DataFrame:
     return jobs.campaign_results_publish(_t(spark, path), run_folder(spark, "campaign_results"))
 
 
+def campaign_report(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.campaign_report(_t(spark, path), P.measured_campaigns, run_folder(spark, "campaign_report"))
+
+
 def campaign_comparison(spark: SparkSession, path: str) -> DataFrame:
     return jobs.campaign_comparison(
         _t(spark, path),

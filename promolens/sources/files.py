@@ -23,21 +23,22 @@ class UnsafeOutput(RuntimeError):
     """An output folder exists but was not written by a Spark job."""
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and ``path`` as it takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_spark_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds only what a Spark write leaves: data files named
     ``part-*``, partition folders ``column=value`` and hidden bookkeeping files."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
@@ -95,7 +96,7 @@ class Workspace:
     def finish(self, df: DataFrame) -> DataFrame:
         """Write the run's result, then remove the intermediate tables."""
         result = self._write(df, f"{self.root}-result")
-        fs, root = _fs(self.spark, self.root)
+        fs, root = file_system(self.spark, self.root)
         fs.delete(root, True)
         return result
 
@@ -128,30 +129,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
             ignoreTrailingWhiteSpace=False,
         )
     writer.save(staged)
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     if fs.exists(target):
         _rename(spark, path, f"{parent}/.{name}.replaced-{run}")
     _rename(spark, staged, path)
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:
-    fs, source = _fs(spark, old)
-    if not fs.rename(source, _fs(spark, new)[1]):
+    fs, source = file_system(spark, old)
+    if not fs.rename(source, file_system(spark, new)[1]):
         raise OSError(f"could not rename {old} to {new}")
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, replaced: DataFrame) -> None:
-    """Put ``df`` in place of the partitions listed in ``replaced`` (one column, ``column``).
-
-    Listed partitions that ``df`` has no rows for end up empty; all others keep
-    their rows. Readers see either the table before or the table after.
-    """
-    if exists(df.sparkSession, path):
-        before = df.sparkSession.read.schema(df.schema).parquet(path)
-        df = before.join(replaced.distinct(), column, "left_anti").select(df.columns).unionByName(df)
-    replace_table(df, path, [column])
-
-
 def sheet_ready(df: DataFrame) -> DataFrame:
     """Columns as a spreadsheet wants them: dates as ``yyyy-MM-dd`` text and
     undefined ratios (NaN or infinite) as null."""

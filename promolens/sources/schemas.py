@@ -146,6 +146,7 @@ MEMBERS = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "ticket_lines": TICKET_LINES,
+    "backlog_lines": TICKET_LINES,
     "loyalty_moves": LOYALTY_MOVES,
     "promotions": PROMOTIONS,
     "stock_days": STOCK_DAYS,

@@ -69,6 +69,7 @@ class Tables:
         return Tables(self.spark, self.path, self.fmt, overrides)
 
     ticket_lines = property(lambda self: self.table("ticket_lines"))
+    backlog_lines = property(lambda self: self.table("backlog_lines"))
     loyalty_moves = property(lambda self: self.table("loyalty_moves"))
     promotions = property(lambda self: self.table("promotions"))
     stock_days = property(lambda self: self.table("stock_days"))

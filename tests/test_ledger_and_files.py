@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens.plans import ledger
-from promolens.sources import files
+from promolens.sources import files, versions
 from promolens.sources.schemas import CAMPAIGN_LEDGER
 
 D1 = dt.date(2025, 3, 3)
@@ -96,17 +96,64 @@ def test_replace_refuses_a_folder_spark_did_not_write(spark, tmp_path):
     assert spark.read.parquet(out).count() == 5
 
 
+def _months(spark, rows):
+    return spark.createDataFrame(rows, "month string, v long")
+
+
+def _stored(spark, table, only=None):
+    return sorted(((r.month, r.v) for r in versions.read_table(spark, table, _months(spark, []).schema, only).collect()), key=str)
+
+
 def test_partitioned_replace_keeps_other_partitions(spark, tmp_path):
-    out = str(tmp_path / "hist")
-    files.replace_table(spark.createDataFrame([("2025-01", 1), ("2025-02", 2)], "month string, v long"), out, ["month"])
-    month = spark.createDataFrame([("2025-02",)], "month string")
-    newer = spark.createDataFrame([("2025-02", 20)], "v_month string, v long").withColumnRenamed("v_month", "month")
-    files.replace_partitions(newer, out, "month", month)
-    got = sorted((r.month, r.v) for r in spark.read.parquet(out).collect())
-    assert got == [("2025-01", 1), ("2025-02", 20)]
+    out = str(tmp_path / "history")
+    assert _stored(spark, out) == []
+    versions.replace_partitions(_months(spark, [("2025-01", 1), ("a/b =%[1]*", 2), (None, 3)]), out, "month")
+    kept = {f: f.stat().st_mtime_ns for f in (tmp_path / "history" / "data").rglob("part-*")}
+    versions.replace_partitions(_months(spark, [("a/b =%[1]*", 20)]), out, "month", ["a/b =%[1]*"])
+    assert _stored(spark, out) == [("2025-01", 1), ("a/b =%[1]*", 20), (None, 3)]
+    assert _stored(spark, out, ["a/b =%[1]*", "2024-01"]) == [("a/b =%[1]*", 20)]
+    assert kept == {f: f.stat().st_mtime_ns for f in kept}
+    assert len(versions.superseded(spark, out)) == 1
     # A rerun without rows empties the partition that it computed.
-    files.replace_partitions(newer.limit(0), out, "month", month)
-    assert [(r.month, r.v) for r in spark.read.parquet(out).collect()] == [("2025-01", 1)]
+    versions.replace_partitions(_months(spark, []), out, "month", ["a/b =%[1]*"])
+    assert _stored(spark, out) == [("2025-01", 1), (None, 3)]
+
+
+def test_a_replace_stopped_at_any_step_changes_nothing(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "history")
+    versions.replace_partitions(_months(spark, [("2025-01", 1), ("2025-02", 2)]), out, "month")
+    broken = _months(spark, [("2025-02", 20)]).withColumn("v", F.raise_error(F.lit("stop here")).cast("long"))
+    with pytest.raises(Exception, match="stop here"):
+        versions.replace_partitions(broken, out, "month")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:  # rows are written, but not in force yet
+        patched.setattr(versions, "_add_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            versions.replace_partitions(_months(spark, [("2025-02", 20)]), out, "month")
+    (tmp_path / "history" / "versions" / ".draft").write_text("[[")  # stopped while a version was written
+    assert _stored(spark, out) == [("2025-01", 1), ("2025-02", 2)]
+    assert len(versions.superseded(spark, out)) == 1
+    versions.replace_partitions(_months(spark, [("2025-02", 21)]), out, "month")
+    assert _stored(spark, out) == [("2025-01", 1), ("2025-02", 21)]
+
+
+def test_two_writes_at_once_do_not_overwrite_each_other(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "history")
+    versions.replace_partitions(_months(spark, [("2025-01", 1)]), out, "month")
+    before = versions._version(spark, out)
+    versions.replace_partitions(_months(spark, [("2025-02", 2)]), out, "month")
+    monkeypatch.setattr(versions, "_version", lambda *_: before)
+    with pytest.raises(versions.WriteConflict):
+        versions.replace_partitions(_months(spark, [("2025-03", 3)]), out, "month")
+
+
+def test_a_table_is_not_written_among_other_files(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("someone else's file\n")
+    with pytest.raises(files.UnsafeOutput):
+        versions.replace_partitions(_months(spark, [("2025-01", 1)]), str(tmp_path), "month")
 
 
 def test_failed_write_keeps_the_earlier_copy(spark, tmp_path):
