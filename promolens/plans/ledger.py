@@ -22,6 +22,7 @@ LEDGER_COLUMNS = [f.name for f in CAMPAIGN_LEDGER.fields]
 
 # File labels of exported audiences and the ledger profile each one stands for.
 FILE_PROFILES = {"LAPSED": "lapsed", "ACTIVE": "active"}
+FILE_NAME = r"^(.*) - ([^.]+)\.[^.]+$"
 
 
 def read_ledger(spark: SparkSession, path: str, campaigns: Sequence[str] | None = None) -> DataFrame:
@@ -49,16 +50,16 @@ def upsert_campaign(spark: SparkSession, path: str, rows: DataFrame, campaigns:
 def label_audience_rows(files: DataFrame, send_dates: DataFrame, members: DataFrame) -> DataFrame:
     """Ledger rows from audience file rows.
 
-    The campaign and label come from each file name; labels are recoded to ledger
+    The campaign and label come from each file name ``<campaign> - <LABEL>.<ext>``; labels are recoded to ledger
     profiles (unknown labels become null); the send date comes from the file's
     folder through the table ``send_dates`` (folder, send_date); the identity document is
     added from the members (null when the customer is unknown).
     """
     recode = F.create_map(*[x for k, v in FILE_PROFILES.items() for x in (F.lit(k), F.lit(v))])
     rows = files.select(
-        F.col("file_campaign").alias("campaign"),
+        F.regexp_extract("file_name", FILE_NAME, 1).alias("campaign"),
         F.col("file_folder").alias("folder"),
-        recode[F.col("file_label")].alias("profile"),
+        recode[F.regexp_extract("file_name", FILE_NAME, 2)].alias("profile"),
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("subclass_id").cast("long").alias("subclass_id"),
         "email",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,9 +96,13 @@ class Workspace:
     def finish(self, df: DataFrame) -> DataFrame:
         """Write the run's result, then remove the intermediate tables."""
         result = self._write(df, f"{self.root}-result")
+        self.close()
+        return result
+
+    def close(self) -> None:
+        """Remove the intermediate tables, once nothing reads them any more."""
         fs, root = file_system(self.spark, self.root)
         fs.delete(root, True)
-        return result
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
@@ -161,21 +165,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
-def audience_file_label(pattern: str = r"^(.*) - ([^.]+)\.[^.]+$") -> tuple[F.Column, F.Column]:
-    """Campaign and label taken from an audience file name ``<campaign> - <LABEL>.<ext>``.
+def file_name() -> Column:
+    """Name of the file that a row was read from.
 
-    ``_metadata.file_name`` is URL-encoded, so it is decoded first; a literal
-    ``+`` is protected from being read as a space.
+    ``_metadata.file_name`` is URL-encoded, so it is decoded; a literal ``+`` is
+    protected from being read as a space.
     """
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    return F.regexp_extract(name, pattern, 1), F.regexp_extract(name, pattern, 2)
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
 
 
 def read_audience_files(spark: SparkSession, folder: str, glob: str, schema: T.StructType) -> DataFrame:
     """Every file of ``folder`` matching ``glob`` (CSV with a header), identifiers
-    kept as text, with ``file_campaign`` and ``file_label`` from each file name and
-    ``file_folder``, the name of the folder that holds it."""
-    campaign, label = audience_file_label()
+    kept as text, with ``file_name`` and ``file_folder``, the name of the folder that holds it."""
     df = (
         spark.read.schema(schema)
         .option("header", True)
@@ -184,4 +185,4 @@ def read_audience_files(spark: SparkSession, folder: str, glob: str, schema: T.S
         .csv(folder)
     )
     parent = F.url_decode(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
-    return df.select("*", campaign.alias("file_campaign"), label.alias("file_label"), parent.alias("file_folder"))
+    return df.select("*", file_name().alias("file_name"), parent.alias("file_folder"))

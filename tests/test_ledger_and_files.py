@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from promolens.plans import ledger
+from promolens.plans import archive, ledger
 from promolens.sources import files, versions
 from promolens.sources.schemas import CAMPAIGN_LEDGER
 
@@ -82,6 +82,38 @@ def test_backfill_labels_rows_from_file_names(spark, tmp_path):
     assert len(ledger.read_ledger(spark, path).collect()) == 5
 
 
+def test_archived_files_are_loaded_by_the_rule_of_their_folder(spark, tmp_path):
+    # Made-up audience files for the test.
+    head = "customer_id,subclass_id,email,phone\n"
+    for name, text in {
+        "old/Segm 3.csv": "7,0042,,0991\n7,43,,0991\n8,42,c@x,\n",
+        "old/Segm 9.csv": "9,42,,\n",
+        "old/copy.csv": "7,0042,,0991\n",
+        "new/B+ Abandonadores - 42.csv": "8,42,c@x,\n",
+        "other/Segm 3.csv": "9,42,,\n",
+    }.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text(head + text)
+    folders = spark.createDataFrame(
+        [("old", "A", D1, r"^Segm (\d)\.csv$"), ("new", "B+", D2, r" (\w+) - \d+\.csv$")],
+        "folder string, campaign string, send_date date, label_pattern string",
+    )
+    members = spark.createDataFrame([(7, "C", "1112223")], "customer_id long, doc_type string, doc_number string")
+    places = [str(tmp_path / p) for p in ("files", "ledger", "record")]
+    for _ in range(2):
+        record = archive.load_archive(places[0], folders, members, *places[1:], exclude=["copy.csv"])
+        assert _sorted(record) == [
+            ("A", D1, "Segm 3.csv", "active", 3, 2, 1),
+            ("B+", D2, "B+ Abandonadores - 42.csv", "lapsed", 1, 1, 1),
+        ]
+        assert _sorted(ledger.read_ledger(spark, places[1])) == [
+            ("A", D1, "active", 7, 42, "C", "1112223", None, "0991"),
+            ("A", D1, "active", 7, 43, "C", "1112223", None, "0991"),
+            ("A", D1, "active", 8, 42, None, None, "c@x", None),
+            ("B+", D2, "lapsed", 8, 42, None, None, "c@x", None),
+        ]
+
+
 def test_replace_refuses_a_folder_spark_did_not_write(spark, tmp_path):
     target = tmp_path / "mine"
     target.mkdir()
