@@ -120,6 +120,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, see
         return trees.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
 
     curve = IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(margin(table.filter("part = 0")))
+    work.close()
     scored = docs.select("doc_id", array_to_vector(features(docs["text"], learned)).alias("features"))
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("calibrated")))
     return curve.transform(margin(scored)).select("doc_id", score.alias("score"))
