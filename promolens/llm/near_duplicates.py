@@ -19,6 +19,9 @@ connected have nothing more to find; in the others, members of different compone
 are compared pair by pair, large tiles in blocks. Near copies share many tiles, so each
 node knows its largest ones, and a pair counts in the first of them that both name.
 Documents with equal shingle sets are one node throughout.
+
+Joins that move texts or shingles are sort-merge joins at every size: what they cost on a
+small table tells what they will on a large one.
 """
 
 from __future__ import annotations
@@ -306,10 +309,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
         """The pairs (a, b) of nodes that are linked, of pairs whose signatures allow it."""
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = nodes.join(ends, "node").select("node", "first_id", "of.n")
-        read = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
+        read = texts.join(wanted.hint("merge"), texts["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
         read = read.mapInArrow(features, "node long, shingles array<long>").dropDuplicates(["node"])
-        known = work.keep(read.join(ends, "node"))
-        exact = pairs.join(end(known, "a", "shingles"), "a").join(end(known, "b", "shingles"), "b")
+        known = work.keep(read.join(ends.hint("merge"), "node"))
+        exact = pairs.hint("merge").join(end(known, "a", "shingles"), "a").hint("merge").join(end(known, "b", "shingles"), "b")
         overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return work.keep(
             exact.filter(_enough(overlap, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
@@ -362,4 +365,4 @@ def keep_one_per_group(docs: DataFrame, **limits) -> DataFrame:
     Rows that repeat a ``doc_id`` stay or go together.
     """
     gone = jaccard_components(docs, **limits).filter("doc_id != component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["gone"], "left_anti")
