@@ -72,6 +72,24 @@ def subclass_not_article(t: Tables, featured, as_of: DateLike, min_score: int |
     return out.select("customer_id", F.col("featured_id").alias("article_id"), "subclass_id")
 
 
+def subclass_not_sku(t: Tables, featured, as_of: DateLike, min_score: int = 4) -> DataFrame:
+    """Segment 2.2 for a list kept by SKU: bought a featured subclass last month but no article with
+    the featured SKU, with high affinity for the subclass."""
+    p = _last_month_purchases(t, as_of)
+    feat = articles_in(t, featured).where(F.col("subclass_id").isNotNull()).select("sku", "subclass_id").distinct()
+    bought = p.select("customer_id", "article_id").join(t.articles.select("article_id", "sku"), "article_id")
+    liked = t.affinity_scores.where(F.col("score") >= min_score).select("customer_id", "subclass_id")
+    return (
+        p.select("customer_id", "subclass_id")
+        .distinct()
+        .join(feat, "subclass_id")
+        .join(bought, ["customer_id", "sku"], "left_anti")
+        .join(liked, ["customer_id", "subclass_id"], "left_semi")
+        .join(contactable(t, "messaging").select("customer_id"), "customer_id", "left_semi")
+        .select("customer_id", "sku", "subclass_id")
+    )
+
+
 def featured_cross_sell(
     t: Tables, featured, as_of: DateLike, min_score: int = 5, channel: str = "either", business_unit: int = 2
 ) -> DataFrame:
@@ -230,6 +248,31 @@ def active_audience(
     )
 
 
+def spend_lines(t: Tables, business_unit: int = 2, excluded_section: int | None = 42) -> DataFrame:
+    """Ticket lines that count towards a customer's spend in a store: sold in the unit's
+    stores, without the excluded section."""
+    arts = t.articles
+    if excluded_section is not None:
+        arts = arts.where(F.col("section_id") != excluded_section)
+    shops = t.shops.where(F.col("business_unit") == business_unit)
+    return t.ticket_lines.join(arts.select("article_id"), "article_id", "left_semi").join(
+        shops.select("store_id"), "store_id", "left_semi"
+    )
+
+
+def earning_moves(t: Tables, movement_pattern: str = "RP") -> DataFrame:
+    """Movements that tie a ticket to its customer: the type contains the pattern (case-sensitive)."""
+    return t.loyalty_moves.where(F.col("customer_id").isNotNull() & F.col("movement_type").contains(movement_pattern))
+
+
+def best_store(spend: DataFrame, shops: DataFrame) -> DataFrame:
+    """Of each customer's stores (``customer_id``, ``store_id``, ``spend``), the one with the
+    highest spend; ties go to the lowest store code."""
+    coded = spend.join(shops.select("store_id", "store_code"), "store_id").withColumn("neg_spend", -F.col("spend"))
+    best = _one_per_customer(coded, ["neg_spend", "store_code", "store_id", "spend"])
+    return best.select("customer_id", "store_id", "store_code", "spend")
+
+
 def dominant_store(
     t: Tables,
     as_of: DateLike,
@@ -242,32 +285,18 @@ def dominant_store(
 
     Spend sums the lines of tickets with a movement whose type contains the
     pattern (case-sensitive), in the unit's stores (the line's store), without the
-    excluded section. Ties go to the lowest store code.
+    excluded section. Ties go to the lowest store code. ``plans.stores`` keeps the same
+    result up to date without reading the whole look-back again.
     """
     first, last = add_months(as_of, -months), shift_days(as_of, -1)
-    shops = t.shops.where(F.col("business_unit") == business_unit).select("store_id", "store_code")
-    arts = t.articles
-    if excluded_section is not None:
-        arts = arts.where(F.col("section_id") != excluded_section)
-    lines = (
-        t.ticket_lines.where(F.col("sale_date").between(lit_date(first), lit_date(last)))
-        .select("ticket_id", "store_id", "article_id", "net_amount")
-        .join(arts.select("article_id"), "article_id", "left_semi")
-        .join(shops.select("store_id"), "store_id", "left_semi")
-    )
-    moves = t.loyalty_moves.where(
-        F.col("customer_id").isNotNull() & F.col("movement_type").contains(movement_pattern)
-    ).select("ticket_id", "customer_id")
+    lines = spend_lines(t, business_unit, excluded_section).where(F.col("sale_date").between(lit_date(first), lit_date(last)))
     spend = (
-        lines.join(moves, "ticket_id")
+        lines.select("ticket_id", "store_id", "net_amount")
+        .join(earning_moves(t, movement_pattern).select("ticket_id", "customer_id"), "ticket_id")
         .groupBy("customer_id", "store_id")
         .agg(F.sum("net_amount").alias("spend"))
-        .join(shops, "store_id")
-    )
-    best = _one_per_customer(
-        spend.withColumn("neg_spend", -F.col("spend")), ["neg_spend", "store_code", "store_id", "spend"]
     )
-    return best.select("customer_id", "store_id", "store_code", "spend")
+    return best_store(spend, t.shops)
 
 
 def region_stores(t: Tables, region_id: int) -> DataFrame:
@@ -498,6 +527,26 @@ UNION ALL
 SELECT '5', NULL, subclass_id, count(DISTINCT customer_id) FROM ({FEATURED_LAPSED_SQL}) GROUP BY ALL
 """
 
+_SKUS = "SELECT * FROM articles WHERE sku IN (SELECT sku FROM articles WHERE article_id BETWEEN 100001 AND 100020)"
+
+AFFINITY_SEGMENTS_BUILD_SQL = f"""
+WITH bought AS (SELECT p.customer_id, p.subclass_id, a.sku FROM ({_P1}) p JOIN articles a ON a.article_id = p.article_id),
+liked AS (SELECT * FROM affinity_scores WHERE score >= 4),
+featured AS ({_SKUS}),
+chosen AS (
+  SELECT DISTINCT '2.2' AS segment, p.customer_id, f.subclass_id, f.sku, NULL AS brand_name
+  FROM bought p JOIN featured f USING (subclass_id) JOIN liked USING (customer_id, subclass_id)
+  WHERE NOT EXISTS (SELECT 1 FROM bought q WHERE q.customer_id = p.customer_id AND q.sku = f.sku)
+  UNION ALL
+  SELECT DISTINCT '3.2', s.customer_id, f.subclass_id, NULL, f.brand_name
+  FROM liked s JOIN featured f USING (subclass_id)
+  WHERE s.customer_id IN (SELECT m.customer_id FROM loyalty_moves m JOIN shops h ON h.store_id = m.store_id
+                          WHERE h.business_unit = 2 AND m.visit_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30')
+    AND NOT EXISTS (SELECT 1 FROM bought p WHERE p.customer_id = s.customer_id AND p.subclass_id = f.subclass_id))
+SELECT segment, customer_id, subclass_id, sku, brand_name, c.masked_doc, c.phone
+FROM chosen JOIN ({_CONTACT_MSG}) c USING (customer_id)
+"""
+
 _FSUB = """
 SELECT subclass_id, min(subclass_name) AS subclass_name FROM articles
 WHERE article_id BETWEEN 100001 AND 100020 AND subclass_id IS NOT NULL

@@ -41,9 +41,11 @@ UNSPECIFIED_SUBCLASS = "%NO%ESPECIFICADO%"
 
 
 def articles_in(t: Tables, featured) -> DataFrame:
-    """Article rows of a featured list given as article ids (list or frame)."""
+    """Article rows of a featured list: article ids, or a frame that names the articles by
+    ``article_id``, ``article_code`` or ``sku`` (the first of these that it has)."""
     if isinstance(featured, DataFrame):
-        return t.articles.join(featured.select("article_id").distinct(), "article_id", "left_semi")
+        key = next(c for c in ("article_id", "article_code", "sku") if c in featured.columns)
+        return t.articles.join(featured.select(key).distinct(), key, "left_semi")
     return t.articles.where(F.col("article_id").isin(list(featured)))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promolens.functions.dates import DateLike, add_months, lit_date, shift_days, to_date
 from promolens.functions.numeric import half_up, quotient
@@ -222,6 +223,52 @@ def local_price_gaps(t: Tables, as_of: DateLike) -> DataFrame:
     )
 
 
+def stock_risk(t: Tables, as_of: DateLike) -> DataFrame:
+    """Which stores will run out of a promoted article before its promotion ends.
+
+    One row for each store and article with a promotion that runs on ``as_of``. The pace is the mean of
+    daily units since the promotion began (returns count as negative); stock is yesterday's.
+    ``runs_out`` compares exact decimals, not the doubles beside it.
+    """
+    day = shift_days(as_of, -1)
+    keys = ["store_id", "article_id"]
+    running = (
+        t.promotions.where((F.col("start_date") <= lit_date(day)) & (F.col("end_date") >= lit_date(as_of)))
+        .groupBy(keys)
+        .agg(F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"))
+    )
+    # Only days since the first promotion began are read, one row for each store, article and day.
+    since = running.agg(F.min("first_day")).scalar()
+    daily = (
+        t.ticket_lines.where((F.col("sale_date") <= lit_date(day)) & (F.col("sale_date") >= since))
+        .groupBy(*keys, "sale_date")
+        .agg(F.sum("units").alias("units"))
+    )
+    sold = (
+        running.join(daily, keys)
+        .where(F.col("sale_date") >= F.col("first_day"))
+        .groupBy(keys)
+        .agg(F.sum("units").cast("decimal(28,3)").alias("sold"))
+    )
+    stock = t.stock_days.where(F.col("stock_date") == lit_date(day)).groupBy(keys).agg(F.max("units").alias("stock_units"))
+    none = F.lit(0).cast("decimal(18,3)")
+    days = F.date_diff(lit_date(as_of), "first_day")
+    left = F.date_diff("last_day", lit_date(day))
+    daily_units = F.col("sold").cast("double") / days
+    return (
+        running.join(sold, keys, "left")
+        .join(stock, keys, "left")
+        .join(t.articles.select("article_id", "sku"), "article_id", "left")
+        .withColumns({"sold": F.coalesce("sold", none), "stock_units": F.coalesce("stock_units", none)})
+        .select(
+            "store_id", "article_id", "sku", "first_day", "last_day", "stock_units",
+            daily_units.alias("daily_units"),
+            (daily_units * left).alias("needed_units"),
+            (F.col("sold") * left > F.greatest("stock_units", none) * days).alias("runs_out"),
+        )
+    )
+
+
 def active_stores(
     t: Tables,
     as_of: DateLike,
@@ -309,6 +356,48 @@ def prior_offer_prices(
     return banded.select(PRIOR_COLUMNS).unionByName(late.select(PRIOR_COLUMNS)).distinct()
 
 
+# A promotion calendar as buyers keep it: one line for each offer of an article.
+OFFER_CALENDAR = T.StructType(
+    [
+        T.StructField("offer_name", T.StringType()),
+        T.StructField("article_code", T.StringType()),
+        T.StructField("from_date", T.DateType()),
+        T.StructField("to_date", T.DateType()),
+        T.StructField("offer_price", T.DecimalType(18, 4)),
+    ]
+)
+
+
+def price_claims(t: Tables, calendar: DataFrame, as_of: DateLike, days: int = 30) -> DataFrame:
+    """Each current or planned offer of a calendar beside the lowest price really charged for
+    its article code, in any store, in the ``days`` before it starts.
+
+    Only sales before ``as_of`` with positive units and amount count. ``is_cut`` tells whether the offer is
+    below that price; it is null where nothing was sold or the offer has no price.
+    """
+    offers = calendar.select(OFFER_CALENDAR.names).where(F.date_add("to_date", 1) >= lit_date(as_of)).distinct()
+    keys = ["article_code", "from_date"]
+    before = F.sequence(F.date_sub("from_date", days), F.date_sub("from_date", 1))
+    windows = offers.select(keys).distinct().withColumn("sale_date", F.explode(before))
+    since = windows.agg(F.min("sale_date")).scalar()
+    sold = t.ticket_lines.where(
+        (F.col("sale_date") < lit_date(as_of)) & (F.col("sale_date") >= since) & (F.col("units") > 0) & (F.col("gross_amount") > 0)
+    )
+    charged = (
+        sold.groupBy("article_id", "sale_date")
+        .agg(F.min(F.col("gross_amount") / F.col("units")).alias("price"))
+        .join(t.articles.select("article_id", "article_code"), "article_id")
+    )
+    lowest = (
+        windows.join(charged, ["article_code", "sale_date"])
+        .groupBy(keys)
+        .agg(F.round(F.min("price"), 4).cast("decimal(28,4)").alias("lowest_price"))
+    )
+    return offers.join(lowest, keys, "left").select(
+        *OFFER_CALENDAR.names, "lowest_price", (F.col("offer_price") < F.col("lowest_price")).alias("is_cut")
+    )
+
+
 def latest_offer_price(prior: DataFrame, ties: str = "first") -> DataFrame:
     """Per SKU, the prior offer with the latest end date.
 
@@ -443,3 +532,19 @@ SELECT sku, offer_name, from_date, to_date, article_code, event_name, offer_type
        offer_price
 FROM rk WHERE rn = 1
 """
+
+PROMO_STOCK_RISK_SQL = """
+WITH p AS (
+  SELECT store_id, article_id, min(start_date) AS first_day, max(end_date) AS last_day FROM promotions
+  WHERE start_date <= DATE '2025-06-30' AND end_date >= DATE '2025-07-01' GROUP BY ALL),
+q AS (
+  SELECT p.*, DATE '2025-07-01' - first_day AS days, last_day - DATE '2025-06-30' AS days_left,
+         coalesce((SELECT sum(units) FROM ticket_lines l WHERE l.store_id = p.store_id AND l.article_id = p.article_id
+                   AND l.sale_date BETWEEN p.first_day AND DATE '2025-06-30'), 0) AS sold,
+         coalesce((SELECT max(units) FROM stock_days s WHERE s.store_id = p.store_id AND s.article_id = p.article_id
+                   AND s.stock_date = DATE '2025-06-30'), 0) AS stock_units
+  FROM p)
+SELECT store_id, article_id, a.sku, first_day, last_day, stock_units, sold::DOUBLE / days AS daily_units,
+       sold::DOUBLE / days * days_left AS needed_units, sold * days_left > greatest(stock_units, 0) * days AS runs_out
+FROM q LEFT JOIN articles a USING (article_id)
+"""

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 @dataclass(frozen=True)
 class RunParams:
     as_of: dt.date = dt.date(2025, 7, 1)
+    # The refresh of dominant stores before the one for ``as_of``.
+    previous_refresh: dt.date = dt.date(2025, 6, 1)
     # Featured articles of the weekly campaign and of the older segment job.
     featured_articles: tuple[int, ...] = field(default_factory=lambda: tuple(range(100001, 100021)))
     kpi_month: str = "2025-05"

@@ -276,6 +276,27 @@ def featured_segments_build(t: Tables, featured, as_of: DateLike, out: str) -> D
     return audiences.audience_sizes(t, featured, as_of, segments)
 
 
+def affinity_segments_build(t: Tables, featured, as_of: DateLike, out: str, min_score: int = 4) -> DataFrame:
+    """Build and export the two messaging segments that need high affinity: buyers of a featured
+    subclass without the featured SKU (2.2), and visitors who did not buy the subclass (3.2).
+
+    Exports are split by segment and subclass and carry the masked document, never the full
+    number. Returns the exported rows.
+    """
+    shared_folder(t.spark)
+    not_sku = audiences.subclass_not_sku(t, featured, as_of, min_score)
+    cross_sell = audiences.featured_cross_sell(t, featured, as_of, min_score, "messaging")
+    chosen = not_sku.withColumn("segment", F.lit("2.2")).unionByName(
+        cross_sell.withColumn("segment", F.lit("3.2")), allowMissingColumns=True
+    )
+    contact = core.contactable(t, "messaging").select("customer_id", "masked_doc", "phone")
+    rows = chosen.join(contact, "customer_id").select(
+        "segment", "customer_id", "subclass_id", "sku", "brand_name", "masked_doc", "phone"
+    ).checkpoint()
+    publish(rows, out, fmt="csv", partition_by=["segment", "subclass_id"])
+    return rows
+
+
 # Campaign measurement
 
 

@@ -8,11 +8,14 @@ parameter explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolens.functions.dates import add_months, month_bounds, month_text, shift_days
 from promolens.operators import approx, audiences, checks, core, daily, kpis, measurement, products
-from promolens.plans import jobs, ledger
+from promolens.plans import jobs, ledger, stores
 from promolens.params import STANDARD
 from promolens.sources.files import run_folder
 from promolens.sources.tables import Tables
@@ -80,6 +83,10 @@ def local_price_gaps(spark: SparkSession, path: str) -> DataFrame:
     return daily.local_price_gaps(_t(spark, path), P.as_of)
 
 
+def promo_stock_risk(spark: SparkSession, path: str) -> DataFrame:
+    return daily.stock_risk(_t(spark, path), P.as_of)
+
+
 def active_stores(spark: SparkSession, path: str) -> DataFrame:
     return daily.active_stores(_t(spark, path), P.as_of, P.business_unit)
 
@@ -451,6 +458,22 @@ def featured_segments_build(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def affinity_segments_build(spark: SparkSession, path: str) -> DataFrame:
+    """The featured list is kept by SKU here, so every article that shares a SKU counts."""
+    t = _t(spark, path)
+    featured = t.articles.where(F.col("article_id").isin(list(P.featured_articles)) & F.col("sku").isNotNull()).select("sku")
+    return jobs.affinity_segments_build(t, featured, P.as_of, f"{run_folder(spark, 'affinity_segments')}/export")
+
+
+def dominant_store_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Two refreshes a month apart: the first knows what was loaded by the end of its day, the second all rows."""
+    t, folder = _t(spark, path), run_folder(spark, "dominant_stores")
+    loaded = dt.datetime.combine(shift_days(P.previous_refresh, 1), dt.time(), dt.timezone.utc)
+    stores.refresh_dominant_stores(t, P.previous_refresh, folder, loaded)
+    stores.refresh_dominant_stores(t, P.as_of, folder)
+    return stores.store_moves(spark, folder, P.previous_refresh, P.as_of)
+
+
 def campaign_results(spark: SparkSession, path: str) -> DataFrame:
     return jobs.campaign_results_publish(_t(spark, path), run_folder(spark, "campaign_results"))
 

@@ -159,10 +159,11 @@ def sheet_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """A header CSV (a promotion calendar, a featured-article list) read with a
-    declared schema, so identifiers declared as text keep their leading zeros."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    declared schema, so identifiers declared as text keep their leading zeros. With
+    ``line_breaks``, quoted text may hold them; each file is then read by a single task."""
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=line_breaks).csv(path)
 
 
 def file_name() -> Column:

@@ -83,6 +83,11 @@ def replace_partitions(df: DataFrame, table: str, column: str, replaced: Iterabl
     _add_version(spark, table, number + 1, {v: f for v, f in folders.items() if v not in gone} | new)
 
 
+def partitions(spark: SparkSession, table: str) -> list[str]:
+    """Names of the partitions that hold rows now, in order."""
+    return sorted(v for v in _version(spark, table)[1] if v is not None)
+
+
 def read_table(spark: SparkSession, table: str, schema: T.StructType, only: Iterable[str] | None = None) -> DataFrame:
     """The table as it is now; with ``only``, just the files of these partitions."""
     _, folders = _version(spark, table)

@@ -12,9 +12,9 @@ import pytest
 import oracle
 from promolens import runs
 from promolens.operators import audiences, checks, core, daily, kpis, measurement, products
-from promolens.plans import jobs
+from promolens.plans import jobs, stores
 
-MODULES = (audiences, checks, core, daily, kpis, measurement, products, jobs)
+MODULES = (audiences, checks, core, daily, kpis, measurement, products, jobs, stores)
 
 CASES = sorted(
     (k[: -len("_SQL")].lower(), getattr(m, k))
