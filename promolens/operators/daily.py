@@ -332,7 +332,7 @@ def prior_offer_prices(
     ``from``. The band join is an equi-join on start day: each calendar entry is
     spread over its ``days`` candidate start days. Offers that start on or after
     ``from`` can qualify only when they end before they start; those invalid rows
-    are joined separately by range.
+    are spread over the days after their end up to their start, and joined on ``from``.
     """
     cal = calendar if calendar is not None else event_calendar(t)
     cal = cal.select("offer_name", "from_date", "to_date")
@@ -349,10 +349,7 @@ def prior_offer_prices(
     )
     banded = offers.join(cal_days, "start_date").where(F.col("end_date") < F.col("from_date"))
     invalid = offers.where(F.col("end_date") < F.col("start_date"))
-    late = invalid.alias("o").join(
-        cal.alias("c"),
-        (F.col("o.start_date") >= F.col("c.from_date")) & (F.col("o.end_date") < F.col("c.from_date")),
-    )
+    late = invalid.withColumn("from_date", F.explode(F.sequence(F.date_add("end_date", 1), "start_date"))).join(cal, "from_date")
     return banded.select(PRIOR_COLUMNS).unionByName(late.select(PRIOR_COLUMNS)).distinct()
 
 

@@ -14,7 +14,7 @@ lines times promoted articles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.dates import DateLike, add_months, lit_date, month_bounds, shift_days, to_date
@@ -577,6 +577,39 @@ def promo_restatement(t: Tables, first_month: str, last_month: str, offer_types=
     )
 
 
+def window_totals(daily: DataFrame, windows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each window with ``u``, the units that ``daily`` holds from its ``start_date`` to its ``end_date``.
+
+    Both frames share ``keys``; rows without one of them match nothing. Days and windows are sorted once for each key with a running total of the
+    units; a window's total is the difference between the values at its two ends. So the cost does not grow with
+    the length of the windows. Windows without a day in ``daily`` are left out.
+    """
+    others = [c for c in windows.columns if c not in keys]
+    window = F.struct(*others)
+    before_start = F.struct(F.date_sub("start_date", 1).alias("day"), F.lit(-1).alias("sign"))
+    at_end = F.struct(F.col("end_date").alias("day"), F.lit(1).alias("sign"))
+    # A window that ends before it starts covers nothing.
+    ends = (
+        windows.dropna(subset=keys)
+        .where(F.col("start_date") <= F.col("end_date"))
+        .select(*keys, window.alias("window"), F.explode(F.array(before_start, at_end)).alias("end"))
+        .select(*keys, "window", "end.*")
+    )
+    sold = daily.select(*keys, F.col("sale_date").alias("day"), "u", F.lit(1).alias("n"))
+    by_day = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (
+        sold.unionByName(ends, allowMissingColumns=True)
+        .withColumns({"units": F.coalesce(F.sum("u").over(by_day), F.lit(0)), "days": F.coalesce(F.sum("n").over(by_day), F.lit(0))})
+        .where(F.col("sign").isNotNull())
+    )
+    return (
+        running.groupBy(*keys, "window")
+        .agg(F.sum(F.col("units") * F.col("sign")).cast("decimal(28,3)").alias("u"), F.sum(F.col("days") * F.col("sign")).alias("days"))
+        .where(F.col("days") > 0)
+        .select(*keys, "window.*", "u")
+    )
+
+
 def monthly_class_units(
     t: Tables, first_month: str, last_month: str, offer_types=KPI_OFFER_TYPES
 ) -> DataFrame:
@@ -596,8 +629,7 @@ def monthly_class_units(
         F.count(F.lit(1)).cast("decimal(18,0)").alias("w")
     )
     class_units = (
-        daily.join(windows, ["store_id", "class_id", "month_start"])
-        .where(F.col("sale_date").between(F.col("start_date"), F.col("end_date")))
+        window_totals(daily, windows, ["store_id", "class_id", "month_start"])
         .groupBy(*HISTORY_KEYS)
         .agg(F.sum(F.col("u") * F.col("w")).cast("decimal(28,3)").alias("class_units"))
     )

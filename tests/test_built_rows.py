@@ -138,3 +138,14 @@ def test_shares_at_exact_halves_round_to_even(spark):
     rows = spark.createDataFrame([(Decimal("17.353"), Decimal(2)), (Decimal("-0.001"), Decimal(2)), (Decimal(1), Decimal(0))], "n decimal(28,3), d decimal(28,3)")
     assert [r[0] for r in rows.select(pct("n", "d")).collect()] == [867.6, 0.0, None]
     assert spark.range(1, 2).select(pct("id", "id", 0)).first()[0] == 100
+
+
+def test_window_totals_equal_a_sum_over_each_day(spark):
+    day = lambda n: MONDAY + dt.timedelta(n)
+    sold = [("a", 0, 5), ("a", 1, 7), ("a", 4, -2), ("b", 2, 1), (None, 2, 9)]
+    spans = [("a", 0, 0), ("a", 0, 4), ("a", -9, 99), ("a", 2, 3), ("a", 1, 4), ("a", 4, 1), ("b", 3, 9), ("b", 2, 2), ("c", 0, 9), (None, 0, 9)]
+    daily_units = spark.createDataFrame([(k, day(d), Decimal(u)) for k, d, u in sold], "k string, sale_date date, u decimal(28,3)")
+    windows = spark.createDataFrame([(k, day(a), day(b)) for k, a, b in spans], "k string, start_date date, end_date date")
+    got = {(r.k, r.start_date, r.end_date): r.u for r in kpis.window_totals(daily_units, windows, ["k"]).collect()}
+    within = {(k, a, b): [u for key, d, u in sold if key == k and key and a <= d <= b] for k, a, b in spans}
+    assert got == {(k, day(a), day(b)): sum(units) for (k, a, b), units in within.items() if units}
