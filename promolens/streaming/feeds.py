@@ -8,11 +8,14 @@ micro-batch, without losing or doubling rows.
 Files may arrive at any time after their load stamp, and re-sent rows (exact
 copies, load stamp included) may follow weeks later. Each micro-batch therefore
 compares its rows with those already recorded for the same days, and writes into a
-folder of its own, which a replay of the batch rewrites. No state is kept in memory.
+folder of its own, which a replay of the batch rewrites. No state is kept in memory between batches.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +55,16 @@ def _record(rows: DataFrame, path: str, batch_id: int, day: str | None = None) -
     (writer.partitionBy(day) if day else writer).parquet(f"{path}/batch_id={batch_id}")
 
 
+@contextmanager
+def _held(batch: DataFrame):
+    """The batch, computed once and kept by the executors while several outputs are written from it."""
+    held = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -84,8 +97,8 @@ def run_store_day_sales(
     wanted = ~on_time(late_days) if too_late else on_time(late_days)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        lines = new_rows(batch.where(wanted), f"{out}/lines", batch_id, "sale_date")
-        _record(lines, f"{out}/lines", batch_id, "sale_date")
+        with _held(batch.where(wanted)) as lines:
+            _record(new_rows(lines, f"{out}/lines", batch_id, "sale_date"), f"{out}/lines", batch_id, "sale_date")
         written = batch.sparkSession.read.schema(batch.schema).parquet(f"{out}/lines/batch_id={batch_id}")
         sums = written.groupBy("store_id", "sale_date").agg(
             F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in SALES_SUMS]
@@ -128,9 +141,10 @@ def run_ingest(checked: DataFrame, accepted_path: str, quarantine_path: str, che
     columns = [c for c in checked.columns if c != "reason"]
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("reason").isNull()).select(columns)
-        _record(new_rows(accepted, accepted_path, batch_id, partition_by), accepted_path, batch_id, partition_by)
-        _record(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        with _held(batch) as rows:
+            accepted = rows.where(F.col("reason").isNull()).select(columns)
+            _record(new_rows(accepted, accepted_path, batch_id, partition_by), accepted_path, batch_id, partition_by)
+            _record(rows.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
 
     return _run(checked.writeStream.foreachBatch(record), checkpoint)
 
