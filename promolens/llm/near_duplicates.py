@@ -10,8 +10,10 @@ itself, and every linked pair shares a tile.
 
 Verification. Each document has a hashed bitmap as its signature. Bits that only one
 of two signatures has count shingles that only one set has, which bounds
-the overlap from above; pairs that pass are settled by intersecting their sorted
-shingle arrays.
+the overlap from above. In long documents nearly all of these bits are set, so pairs that
+pass are compared by sketches as long as their sets are large. The pairs left are
+settled by intersecting their sorted shingle arrays; most of them are links, so the
+arrays that move grow with the links, not with the pairs that share a passage.
 
 Tiles may hold thousands of near copies, so pairs are not written out. First each
 document is compared with one leader per tile. Tiles whose members are then all
@@ -117,6 +119,37 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Bitmap with a bit or more per shingle, set where an odd number of shingles fall."""
+    size = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits(counts % 2 == 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """The fewest shingles that only one of two sets can have by their sketches."""
+    short, long = sorted((np.frombuffer(x, dtype=np.uint64) for x in (a, b)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
+def _close_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of nodes, those whose sketches allow a link."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, *sketches = (batch.column(c).to_pylist() for c in ("total", "sketch_a", "sketch_b"))
+            differ = [least_difference(*x) for x in zip(*sketches)]
+            fits = [100 * (n - d) >= percent * (n + d) for n, d in zip(total, differ)]
+            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+
+    for side in ("a", "b"):
+        ends = nodes.select(F.col("node").alias(side), F.col("of.n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.hint("merge").join(ends, side)
+    pairs = pairs.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "sketch_a", "sketch_b")
+    return pairs.mapInArrow(close, "a long, b long")
+
+
 def _enough(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
@@ -271,6 +304,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             columns = {"doc_id": ids, "n": [len(x) for x in found], "node": node, "twin": twin}
             columns = {c: pa.array(x, pa.int64()) for c, x in columns.items()}
             columns["bits"] = pa.array([signature(x) for x in found], pa.list_(pa.int64()))
+            columns["sketch"] = pa.array([sketch(x) for x in found], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,14 +325,16 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
             hashes = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({"node": pa.array([node_of(x) for x in found], pa.int64()), "shingles": hashes})
 
-    sized = work.keep(texts.mapInArrow(sets, "doc_id long, n long, node long, twin long, bits array<long>"))
+    sized = work.keep(texts.mapInArrow(sets, "doc_id long, n long, node long, twin long, bits array<long>, sketch binary"))
     by_hash = sized.filter("n > 0").groupBy("node").agg(F.min("twin").alias("kept"), F.max("twin").alias("other"))
     clashes.update((r["node"], r["kept"]) for r in by_hash.filter("kept != other").collect())
     if clashes:  # a handful among billions of sets
         second = [F.when((F.col("node") == node) & (F.col("twin") != kept), F.col("twin")) for node, kept in clashes.items()]
         sized = sized.withColumn("node", F.coalesce(*second, "node"))
     nodes = work.keep(
-        sized.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first(F.struct("n", "bits")).alias("of"))
+        sized.filter("n > 0")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("n", "bits")).alias("of"), F.first("sketch").alias("sketch"))
     )
     shared = work.keep(_tile_leaders(texts.mapInArrow(tiles, "tile long, node long")))
 
@@ -307,6 +343,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes that are linked, of pairs whose signatures allow it."""
+        pairs = work.keep(_close_pairs(pairs, nodes, percent))
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = nodes.join(ends, "node").select("node", "first_id", "of.n")
         read = texts.join(wanted.hint("merge"), texts["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")

@@ -226,6 +226,22 @@ def test_signatures_reject_no_linked_pair(percent):
     assert len(linked) == len(sets) // 2 and linked <= found
 
 
+def test_long_documents_with_a_common_passage_need_no_exact_comparison(spark):
+    rng = np.random.default_rng(7)
+    passage = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    sets = [np.r_[passage, rng.integers(0, 2**64, n, dtype=np.uint64)] for n in (3000, 3300, 3600, 3900)]
+    sets += [np.r_[x[: len(x) - len(x) // 9], rng.integers(0, 2**64, len(x) // 9, dtype=np.uint64)] for x in sets]
+    sets.append(np.r_[sets[2], rng.integers(0, 2**64, 900, dtype=np.uint64)])  # its sketch is twice as long
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))]
+    for a, b in pairs:
+        least = near_duplicates.least_difference(near_duplicates.sketch(sets[a]), near_duplicates.sketch(sets[b]))
+        assert least <= len(np.setxor1d(sets[a], sets[b]))
+    rows = [(i, (len(x),), near_duplicates.sketch(x)) for i, x in enumerate(sets)]
+    nodes = spark.createDataFrame(rows, "node long, of struct<n: long>, sketch binary")
+    found = near_duplicates._close_pairs(spark.createDataFrame(pairs, "a long, b long"), nodes, 80)
+    assert sorted(map(tuple, found.collect())) == [(0, 4), (1, 5), (2, 6), (2, 8), (3, 7)]
+
+
 def test_bins_hold_no_conflicts_and_pieces_restore_the_texts(make_docs):
     copy = prose(40)
     rows = [(i, prose(RND.randint(1, 260)), RND.choice(["a", "b", None])) for i in range(80)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +218,18 @@ def test_shared_folder_uses_the_session_setting(spark):
     assert folder == spark.conf.get("spark.checkpoint.dir")
     assert files.run_folder(spark, "job") != files.run_folder(spark, "job")
     assert os.path.isabs(folder.replace("file:", ""))
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {f for folder in folders for f in Path(str(folder)).rglob("shuffle_*")}
+
+    before, setting = shuffle_files(), spark.conf.get(files.SHUFFLE_CLEANUP)
+    kept = files.Workspace(spark, "test").keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    end = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert kept.count() == 7 and spark.conf.get(files.SHUFFLE_CLEANUP) == setting
